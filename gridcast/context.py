@@ -56,10 +56,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+_SMALL: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it is proven small; otherwise leave it to a shuffle join."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    """Broadcast ``df`` only when it is proven small; otherwise leave it to a shuffle join.
+
+    The row count is checked once per distinct plan (by semantic hash) and session.
+    """
+    key = (df.semanticHash(), max_rows)
+    if key not in _SMALL:
+        _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SMALL[key] else df
 
 
 def ts(value: str):
