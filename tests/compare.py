@@ -55,7 +55,7 @@ def rows_of_spark(df):
 
 
 def rows_of_duck(con, sql, columns):
-    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})").fetchall()
+    rel = con.execute(f"SELECT {', '.join(chr(34) + c + chr(34) for c in columns)} FROM ({sql})").fetchall()
     return sorted((tuple(_norm(x) for x in r) for r in rel), key=repr)
 
 
