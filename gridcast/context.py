@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def build_session(master: str = "local[*]", app: str = "gridcast", partitions: int = 8) -> SparkSession:
+def build_session(master: str = "local[*]", app: str = "gridcast", partitions: int = 8,
+                  driver_memory: str = "16g") -> SparkSession:
     """A session with adaptive execution on and the web UI off."""
     spark = (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(partitions))

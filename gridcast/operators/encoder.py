@@ -99,9 +99,9 @@ def _vector(rows: DataFrame, enc: Encoder, flags) -> F.Column:
 def training_features(training: DataFrame, enc: Encoder) -> DataFrame:
     """Feature vector and label per training row; a null condition gives all-zero flags."""
     j = training.join(bounded_broadcast(enc.bounds), "area_code", "left")
-    tokens = F.coalesce(train_tokens(F.col("condition")), F.array().cast("array<string>"))
-    return j.select("area_code", "day", _vector(j, enc, token_flags(tokens, enc.vocabulary())).alias("features"),
-                    "label")
+    j = j.withColumn("tokens", F.coalesce(train_tokens(F.col("condition")), F.array().cast("array<string>")))
+    return j.select("area_code", "day", _vector(j, enc, token_flags(F.col("tokens"), enc.vocabulary()))
+                    .alias("features"), "label")
 
 
 def _unseen(tokens: F.Column, vocab: F.Column) -> F.Column:
