@@ -247,3 +247,87 @@ def grid_search(spark: SparkSession, data_dir: str, area_code: str = AREA,
     best = scored[0]
     data = [(r, c, m, (m, r, c) == best) for m, r, c in scored]
     return spark.createDataFrame(data, "row_sample double, feature_sample double, mae double, best boolean")
+
+
+def season_windows(i: Inputs, area_code: str = AREA) -> tuple[DataFrame, Encoder]:
+    """One area's June-October windows flagged by the calendar holdout, steps flattened."""
+    enc = i.encoder("consumption")
+    tf = enc_ops.training_features(i.training("consumption"), enc)
+    win = splits.calendar_holdout(splits.sequence_season_filter(splits.sequence_windows(tf)))
+    win = win.where(F.col("area_code") == area_code).withColumn("features", F.flatten("steps"))
+    return win.coalesce(1).cache(), enc
+
+
+SEQUENCE_PARAMS = mdl.TreeParams(loss="absolute")
+
+
+def relative_weight() -> F.Column:
+    """Weight 1/label, so absolute error becomes absolute relative error."""
+    return F.coalesce(F.try_divide(F.lit(1.0), F.col("label")), F.lit(0.0))
+
+
+def trained_sequence_model(spark: SparkSession, data_dir: str, area_code: str = AREA):
+    i = Inputs(spark, data_dir)
+    key = _fingerprint(spark, data_dir, [tb.OBSERVATIONS, tb.STATIONS, tb.LOAD_HISTORY, tb.CONDITION_TERMS],
+                       {"kind": "sequence", "area": area_code, **asdict(SEQUENCE_PARAMS)})
+    path = f"{shared_dir(spark)}/gridcast/models/{key}"
+    rows, enc = season_windows(i, area_code)
+    rows = rows.withColumn("w", relative_weight())
+    if _exists(spark, f"{path}/_DONE"):
+        return GBTRegressionModel.load(f"{path}/model"), path, rows, Encoder.load(spark, f"{path}/encoder")
+    model = mdl.fit(rows.where(~F.col("is_test")), SEQUENCE_PARAMS, weight_col="w")
+    model.write().overwrite().save(f"{path}/model")
+    enc.save(f"{path}/encoder")
+    _touch(spark, f"{path}/_DONE")
+    return model, path, rows, enc
+
+
+def train_sequence_model(spark: SparkSession, data_dir: str, area_code: str = AREA) -> DataFrame:
+    """Next-day consumption from seven-row windows, fitted under relative error; holdout error."""
+    model, _, rows, _ = trained_sequence_model(spark, data_dir, area_code)
+    m = mdl.holdout_errors(model, rows.where(~F.col("is_test")), rows.where("is_test"))
+    return spark.createDataFrame([(area_code, m["n_train"], m["n_test"], m["mape"], m["mape_mean"])],
+                                 "area_code string, n_train bigint, n_test bigint, mape double, mape_mean double")
+
+
+def forecast_windows(i: Inputs, enc: Encoder, area_code: str, as_of: str) -> DataFrame:
+    """Seven-row windows for upcoming days over history rows followed by forecast rows."""
+    hist = enc_ops.training_features(i.training("consumption"), enc).where(F.col("area_code") == area_code)
+    last = hist.groupBy("area_code").agg(F.max("day").alias("last_day"))
+    fut = _scoring_rows(i.spark, i, enc, area_code, as_of).join(last, "area_code").where(
+        F.col("day") > F.col("last_day"))
+    series = hist.select("area_code", "day", "features", F.lit(None).cast("double").alias("label")) \
+        .unionByName(fut.select("area_code", "day", "features", F.lit(None).cast("double").alias("label")))
+    win = splits.sequence_windows(series)
+    return fc.future_only(win.join(fut.select("area_code", "day"), ["area_code", "day"], "left_semi"), as_of)
+
+
+def forecast_consumption_sequence(spark: SparkSession, data_dir: str, as_of: str = fc.DEFAULT_AS_OF,
+                                  area_code: str = AREA) -> DataFrame:
+    """Upcoming daily consumption (kWh) from seven-row windows, published to the indicator table."""
+    i = Inputs(spark, data_dir)
+    model, _, _, enc = trained_sequence_model(spark, data_dir, area_code)
+    win = forecast_windows(i, enc, area_code, as_of).withColumn("features", F.flatten("steps"))
+    preds = mdl.predict(model, win).select(
+        "area_code", "day", (F.col("prediction") * lab.LABEL_SCALE).alias("prediction")).cache()
+    out = work_dir(spark, "forecast_consumption_sequence")
+    values = preds.select(F.lit("consumption").alias("measure"), F.col("area_code").alias("rd_id2"), "day",
+                          F.col("prediction").alias("param_value"))
+    merged = ind.merge_indicators(i.table(tb.INDICATOR_VALUES), ind.code_values(values, i.table(tb.MEASURE_CODES)),
+                                  as_of)
+    write_version(spark, merged, f"{out}/indicators")
+    return preds
+
+
+def score_sequences(spark: SparkSession, data_dir: str, weights_path: str, area_code: str | None = None) -> DataFrame:
+    """Season windows scored by the two-layer recurrent network whose weights are in ``weights_path`` (kWh)."""
+    from gridcast.operators import recurrent
+
+    i = Inputs(spark, data_dir)
+    enc = i.encoder("consumption")
+    tf = enc_ops.training_features(i.training("consumption"), enc)
+    win = splits.sequence_season_filter(splits.sequence_windows(tf))
+    if area_code is not None:
+        win = win.where(F.col("area_code") == area_code)
+    score = recurrent.scorer(spark, recurrent.load_weights(weights_path))
+    return win.select("area_code", "day", "label", score(F.col("steps")).alias("prediction"))
