@@ -47,9 +47,17 @@ def latest_area_runs(snapshots: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFr
 
 
 def latest_area_snapshot(snapshots: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The rows of each area's latest arrived run."""
+    """The rows of each area's latest arrived run.
+
+    The result holds one run per area (stations x leads rows), and several branches of a
+    publish read it, so it is checkpointed once to the shared folder instead of being
+    recomputed from the raw lines by every branch.
+    """
+    from gridcast.context import shared_dir
+
+    shared_dir(snapshots.sparkSession)
     runs = latest_area_runs(snapshots, as_of)
-    return arrived(snapshots, as_of).join(F.broadcast(runs), ["area_code", "run_hour"])
+    return arrived(snapshots, as_of).join(F.broadcast(runs), ["area_code", "run_hour"]).checkpoint()
 
 
 def area_plus_stations(snapshots: DataFrame, stations: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:

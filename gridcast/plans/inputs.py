@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridcast.context import shared_dir
 from gridcast.operators import labels as lab
 from gridcast.operators import rollup
 from gridcast.operators.encoder import Encoder, fit_encoder
@@ -51,7 +52,10 @@ class Inputs:
 
     @cached_property
     def area_series(self) -> DataFrame:
-        return rollup.rollup_history(self.history, self.stations)
+        """The area series, checkpointed once: it is small (one row per area and day) and
+        feeds both the label join and the fitted bounds."""
+        shared_dir(self.spark)
+        return rollup.rollup_history(self.history, self.stations).checkpoint()
 
     def training(self, measure: str = "consumption") -> DataFrame:
         return lab.join_labels(self.area_series, self.labels, measure)
