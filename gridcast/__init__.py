@@ -7,4 +7,12 @@ indicator table.  Every step is a DataFrame transformation, so the same code run
 on a laptop and on a cluster.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# The few Python UDFs (page decoding, character encoding, network scoring) are shipped
+# to executors by value, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["context"]
