@@ -118,3 +118,14 @@ def test_flagged_spans_match_python(spark, docs_df):
     assert set(rows) == {d for d, _ in DOCS}
     assert all(v is not None for v in rows.values())
     assert rows[6] == []
+
+
+def test_whole_text_typo_detection_flags_rare_filler(spark):
+    # Made-up documents for this test only: one repeated sentence and one copy with a typo.
+    docs = [(i, "the cat sat on the mat") for i in range(40)] + [(99, "the cat sxt on the mat")]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    vocab = cp.char_vocabulary(df)
+    stats = cp.context_stats(cp.context_top_k(cp.sentence_chunks(df, vocab)), vocab)
+    out = cp.detect_typos(df, vocab, stats, min_support=5, rarity=10).collect()
+    assert [(r.doc_id, [(e.start, e.end, e.word) for e in r.errors]) for r in out] == [(99, [(9, 10, "x")])]
+    assert out[0].errors[0].candidates[0][0] == "a"
