@@ -115,3 +115,17 @@ def forecast_error_by_lead(snapshots: DataFrame, history: DataFrame, stations: D
         F.avg(F.when(both_min, F.abs(F.col("t_min") - F.col("o_min")))).alias("mae_min"),
         F.avg(F.when(both_cond, F.when(F.col("condition") == F.col("o_cond"), 1.0).otherwise(0.0))).alias("cond_hit"),
     )
+
+
+def forecast_skill_by_month(snapshots: DataFrame, history: DataFrame, stations: DataFrame) -> DataFrame:
+    """Mean absolute error of station temperature forecasts per area, lead and target month."""
+    areas = bounded_broadcast(stations.select("station_id", F.col("area_code").alias("home")))
+    obs = history.select("station_id", "day", F.col("t_min").alias("o_min"), F.col("t_max").alias("o_max"))
+    pairs = snapshots.join(obs, ["station_id", "day"]).join(areas, "station_id")
+    both_max = F.col("t_max").isNotNull() & F.col("o_max").isNotNull()
+    both_min = F.col("t_min").isNotNull() & F.col("o_min").isNotNull()
+    return pairs.groupBy(F.col("home").alias("area_code"), "lead", F.trunc("day", "month").alias("month")).agg(
+        F.count(F.when(both_max, 1)).alias("n"),
+        F.avg(F.when(both_max, F.abs(F.col("t_max") - F.col("o_max")))).alias("mae_max"),
+        F.avg(F.when(both_min, F.abs(F.col("t_min") - F.col("o_min")))).alias("mae_min"),
+    )

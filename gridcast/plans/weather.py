@@ -108,3 +108,9 @@ def tokenize_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     return quality.tokenize_condition(
         i.observation_lines.select("condition").unionByName(i.forecast_lines.select("condition")))
+
+
+def forecast_skill_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast temperature error per area, lead and target month."""
+    i = Inputs(spark, data_dir)
+    return fc.forecast_skill_by_month(i.snapshots, i.history, i.stations)

@@ -262,3 +262,14 @@ FROM (SELECT DISTINCT trim(condition) AS condition FROM (
   SELECT condition FROM observations UNION ALL SELECT condition FROM forecasts)
   WHERE condition IS NOT NULL)
 """
+
+FORECAST_SKILL_BY_MONTH_SQL = f"""
+SELECT s.area_code, f.lead, CAST(date_trunc('month', f.day) AS DATE) AS month,
+  count(*) FILTER (WHERE f.t_max IS NOT NULL AND o.t_max IS NOT NULL) AS n,
+  avg(abs(f.t_max - o.t_max)) FILTER (WHERE f.t_max IS NOT NULL AND o.t_max IS NOT NULL) AS mae_max,
+  avg(abs(f.t_min - o.t_min)) FILTER (WHERE f.t_min IS NOT NULL AND o.t_min IS NOT NULL) AS mae_min
+FROM ({SNAPSHOT_FORECASTS_SQL}) f
+JOIN ({CLEAN_OBSERVATIONS_SQL}) o ON o.station_id = f.station_id AND o.day = f.day
+JOIN stations s ON s.station_id = f.station_id
+GROUP BY s.area_code, f.lead, date_trunc('month', f.day)
+"""
