@@ -64,7 +64,9 @@ def holdout_errors(model: GBTRegressionModel, train: DataFrame, test: DataFrame)
     """Row counts, holdout MAPE and the MAPE of always predicting the mean training label."""
     mean_label = train.agg(F.avg("label")).first()[0]
     scored = predict(model, test)
-    rel = lambda p: F.abs(p - F.col("label")) / F.col("label")
+    def rel(p):
+        return F.abs(p - F.col("label")) / F.col("label")
+
     m = scored.agg(
         F.count("*").alias("n_test"),
         F.avg(rel(F.col("prediction"))).alias("mape"),

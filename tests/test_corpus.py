@@ -95,7 +95,10 @@ def test_flagged_spans_match_python(spark, docs_df):
         if t is None or len(t) < 20:
             continue
         s = d % (len(t) - 10)
-        cid = lambda c: ids.get("<num>" if c in "0123456789" else c, 1)
+
+        def cid(c):
+            return ids.get("<num>" if c in "0123456789" else c, 1)
+
         flags = []
         for i in range(s, s + 4):
             if 1 <= i < len(t) - 1:
