@@ -26,6 +26,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def fresh(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def spread_rank(df: DataFrame, keys: list[str], order: list[Column], out: str, group: int = 50_000) -> DataFrame:
     """Adds the 0-based rank of each row within ``keys`` as ``out``, also for groups of any size.
 

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridcast.context import bounded_broadcast
 from gridcast.llm.common import components, read, stored
 from gridcast.llm.shingles import mix, shingle_set
 
@@ -196,6 +197,15 @@ def link_tile(nodes, copies, block, sets, percent: int) -> tuple[np.ndarray, np.
     return nodes[some], nodes[label[some]], (linked @ copies.astype(np.float64)).astype(np.int64)[some]
 
 
+def keep_one(docs: DataFrame) -> DataFrame:
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Rows that share an id stay or go together; rows without an id stay.
+    """
+    copies = link_documents(docs).filter("component_id < doc_id").select("doc_id").distinct()
+    return docs.join(bounded_broadcast(stored(copies, "copies")), "doc_id", "left_anti").select(docs.columns)
+
+
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles are at least 90% the same."""
     return link_documents(read(spark, sf_dir, "documents"))

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.llm.common import read
+from gridcast.llm.common import fresh, read
 
 # Kinds in the order in which spans that start together are listed, with their patterns.
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -136,17 +136,20 @@ def _limit(word: Column, limits: dict[int, float]) -> Column:
     return of
 
 
-def find_secrets(docs: DataFrame, share: float = 0.05) -> DataFrame:
-    """``docs`` with ``secrets``, an array of ``start, kind, end, word`` ordered by start; ``kind`` is a place in KINDS.
+def find_secrets(docs: DataFrame, name: str = "secrets", share: float = 0.05) -> DataFrame:
+    """``docs`` with column ``name``, an array of ``start, kind, end, word`` ordered by start; ``kind`` is a place in KINDS.
 
     Positions count characters from 0, ends are exclusive.  Null and empty texts have no secrets.
     """
-    return docs.withColumn("secrets", all_spans(F.coalesce(F.col("text").cast("string"), F.lit("")), refuted(docs, share)))
+    return docs.withColumn(name, all_spans(F.coalesce(F.col("text").cast("string"), F.lit("")), refuted(docs, share)))
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mask``; all other text, null texts and other columns stay."""
-    text = F.col("text")
+    """``docs`` with every secret in ``text`` replaced by ``mask``; other text, null texts and other columns stay.
+
+    ``n_chars``, where ``docs`` has it, counts the new text of the rows that changed.
+    """
+    text, name = F.col("text"), fresh(docs, "secrets")
 
     def cut(done: Column, s: Column) -> Column:
         piece = F.concat(F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit(mask))
@@ -154,9 +157,12 @@ def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
                         F.when(s["start"] >= done["at"], F.concat(done["out"], F.array(piece))).otherwise(done["out"]).alias("out"))
 
     start = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<string>)").alias("out"))
-    masked = F.aggregate("secrets", start, cut, lambda d: F.concat(F.concat_ws("", d["out"]), F.substring(text, d["at"] + 1, F.length(text))))
-    found = find_secrets(docs)
-    return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(text)).select(docs.columns)
+    masked = F.aggregate(name, start, cut, lambda d: F.concat(F.concat_ws("", d["out"]), F.substring(text, d["at"] + 1, F.length(text))))
+    changed = F.size(name) > 0
+    found = find_secrets(docs, name).withColumn("text", F.when(changed, masked).otherwise(text))
+    if "n_chars" in docs.columns:
+        found = found.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+    return found.select(docs.columns)
 
 
 def _is(kind: int):
