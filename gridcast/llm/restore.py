@@ -8,6 +8,8 @@ import numpy as np
 
 # What a symbol inside a word may stand for, besides itself.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
+# Signs that end a sentence or stand alone more often than they stand for a letter at the end of a word.
+CLOSING = "!|+"
 # Symbols of the character model: word edge, a-z, one for every other letter, one for digits and signs.
 EDGE, OTHER, SIGN, SYMBOLS = 0, 27, 28, 29
 LIMIT = 0x3000
@@ -97,7 +99,9 @@ class Restorer:
                 spans.add((int(at[a]), int(at[b]) + 1))
         pieces, done = [], 0
         for a, b in sorted(spans):
-            if a >= done:
+            while b > a and text[b - 1] in CLOSING:
+                b -= 1
+            if b > a >= done:
                 pieces += [text[done:a], self.word(text[a:b])]
                 done = b
         return "".join(pieces) + text[done:]
