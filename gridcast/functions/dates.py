@@ -12,21 +12,13 @@ CJK = r"^(\d{4})年(\d{1,2})月(\d{1,2})日$"
 PADDED_SLASH = r"^(\d{4})/(\d{2})/(\d{2})$"
 
 
-def _from_pattern(text: Column, pattern: str) -> Column:
-    parts = [F.regexp_extract(text, pattern, i) for i in (1, 2, 3)]
-    return F.when(
-        text.rlike(pattern),
-        F.try_to_date(F.concat_ws("-", *parts), "yyyy-M-d"),
-    )
-
-
 def parse_day(text: Column, forms: tuple[str, ...] = (SLASH, DASH, CJK)) -> Column:
     """The calendar date a text names in one of ``forms``, else null.
 
     Surrounding spaces are ignored; impossible dates such as 2021/2/30 give null.
     """
     t = F.trim(text)
-    return F.coalesce(*[_from_pattern(t, p) for p in forms]) if len(forms) > 1 else _from_pattern(t, forms[0])
+    return F.when(t.rlike("|".join(forms)), F.try_to_date(F.translate(t, "/年月日", "---"), "yyyy-M-d"))
 
 
 def midnight(day: Column) -> Column:

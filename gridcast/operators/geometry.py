@@ -28,7 +28,8 @@ def _cells(stations: DataFrame) -> tuple[DataFrame, DataFrame]:
     cell = F.sqrt(F.greatest((F.col("x1") - F.col("x0")) * (F.col("y1") - F.col("y0")), F.lit(0.0))
                   * 4.0 / F.col("n"))
     ext = ext.select("area_code", "x0", "y0", width.alias("width"),
-                     F.when(cell > 0, cell).when(width > 0, width / F.sqrt(F.col("n"))).otherwise(F.lit(1.0))
+                     # Never below the width over the root of the count, or stations near one line would have countless cells.
+                     F.when(width > 0, F.greatest(cell, width / F.sqrt(F.col("n")))).otherwise(F.lit(1.0))
                      .alias("cell"))
     placed = pts.join(ext, "area_code").select(
         "station_id", "area_code", "x", "y", "cell", "width",

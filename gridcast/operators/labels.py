@@ -80,23 +80,20 @@ def mae(pairs: DataFrame, keys: tuple[str, ...] = ("area_code", "measure")) -> D
     )
 
 
-def sized_labels(labels: DataFrame) -> DataFrame:
-    """Labels broadcast when proven small; kept for callers joining labels to many rows."""
-    return bounded_broadcast(labels)
-
-
 SLIP_FACTOR = 5.0
 
 
 def repair_tenfold_slips(rows: DataFrame, keys: tuple[str, ...] = ("area_code",), col: str = "label",
-                         factor: float = SLIP_FACTOR) -> DataFrame:
-    """Divide by ten the labels above ``factor`` times their group's median (tenfold unit slips).
+                         factor: float = SLIP_FACTOR, held_out: str = "is_test") -> DataFrame:
+    """Divide by ten the fitting labels above ``factor`` times their group's median (tenfold unit slips).
+
+    Rows flagged ``held_out`` keep their labels as filed and do not enter the median.
 
     Load files hold a few values keyed in ten times too large.  One such value among a
     few thousand dominates a squared-error fit, so model training repairs them first;
     the label tables themselves keep the values as filed.
     """
-    med = rows.groupBy(*keys).agg(F.percentile_approx(col, 0.5).alias("_median"))
+    med = rows.where(~F.col(held_out)).groupBy(*keys).agg(F.percentile_approx(col, 0.5).alias("_median"))
     j = rows.join(bounded_broadcast(med), list(keys), "left")
-    fixed = F.when(F.col(col) > F.lit(factor) * F.col("_median"), F.col(col) / 10).otherwise(F.col(col))
+    fixed = F.when(~F.col(held_out) & (F.col(col) > F.lit(factor) * F.col("_median")), F.col(col) / 10).otherwise(F.col(col))
     return j.withColumn(col, fixed).drop("_median")

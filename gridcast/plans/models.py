@@ -26,9 +26,10 @@ from gridcast.operators import models as mdl
 from gridcast.operators import splits
 from gridcast.operators.encoder import Encoder
 from gridcast.plans.features import latest_area_forecast
+from gridcast.plans.indicators import merged
 from gridcast.plans.inputs import Inputs
 from gridcast.sources import tables as tb
-from gridcast.sources.indicators import write_version
+from gridcast.sources.store import keep, table_root
 
 AREA = "180000"
 MEASURES = ("peak_load", "consumption")
@@ -65,20 +66,33 @@ def season_rows(i: Inputs, measure: str = "consumption", area_code: str = AREA)
     """One area's encoded season days with the 50-day tail holdout flag, and the encoder."""
     enc = i.encoder(measure)
     tf = enc_ops.training_features(i.training(measure), enc).where(F.col("area_code") == area_code)
-    rows = splits.tail_holdout(lab.repair_tenfold_slips(lab.season_filter(tf)))
+    rows = lab.repair_tenfold_slips(splits.tail_holdout(lab.season_filter(tf)))
     # One area's series has one row per day, so the training table is small and bounded.
     return rows.coalesce(1).cache(), enc
 
 
-def trained_model(spark: SparkSession, data_dir: str, measure: str = "consumption", area_code: str = AREA,
-                  params: mdl.TreeParams = mdl.TreeParams()) -> tuple[GBTRegressionModel, str, DataFrame, Encoder]:
-    """The saved model for these inputs, fitted and saved (with its encoder) when absent."""
-    i = Inputs(spark, data_dir)
+def _model_path(spark: SparkSession, data_dir: str, measure: str, area_code: str, params: mdl.TreeParams) -> str:
     key = _fingerprint(spark, data_dir, [tb.OBSERVATIONS, tb.STATIONS, tb.LOAD_HISTORY, tb.CONDITION_TERMS],
-                       {"measure": measure, "area": area_code, "labels": "tenfold-repaired", **asdict(params)})
-    path = f"{shared_dir(spark)}/gridcast/models/{key}"
-    rows, enc = season_rows(i, measure, area_code)
-    if _exists(spark, f"{path}/_DONE"):
+                       {"measure": measure, "area": area_code, "labels": "fitting rows repaired", **asdict(params)})
+    return f"{shared_dir(spark)}/gridcast/models/{key}"
+
+
+def ready_model(spark: SparkSession, data_dir: str, measure: str = "consumption", area_code: str = AREA,
+                retrain: bool = False, params: mdl.TreeParams = mdl.TreeParams()) -> tuple[GBTRegressionModel, Encoder]:
+    """The saved model and encoder for these inputs.  Weather history is read only to fit one that is absent or to be retrained."""
+    path = _model_path(spark, data_dir, measure, area_code, params)
+    if retrain or not _exists(spark, f"{path}/_DONE"):
+        model, _, _, enc = trained_model(spark, data_dir, measure, area_code, params, retrain)
+        return model, enc
+    return GBTRegressionModel.load(f"{path}/model"), Encoder.load(spark, f"{path}/encoder")
+
+
+def trained_model(spark: SparkSession, data_dir: str, measure: str = "consumption", area_code: str = AREA,
+                  params: mdl.TreeParams = mdl.TreeParams(), retrain: bool = False) -> tuple[GBTRegressionModel, str, DataFrame, Encoder]:
+    """The saved model for these inputs with its training rows; fitted and saved (with its encoder) when absent."""
+    path = _model_path(spark, data_dir, measure, area_code, params)
+    rows, enc = season_rows(Inputs(spark, data_dir), measure, area_code)
+    if not retrain and _exists(spark, f"{path}/_DONE"):
         return GBTRegressionModel.load(f"{path}/model"), path, rows, Encoder.load(spark, f"{path}/encoder")
     model = mdl.fit(rows.where(~F.col("is_test")), params)
     model.write().overwrite().save(f"{path}/model")
@@ -115,17 +129,15 @@ def _scoring_rows(spark: SparkSession, i: Inputs, enc: Encoder, area_code: str,
 def score_saved_model(spark: SparkSession, data_dir: str, area_code: str = AREA,
                       as_of: str = fc.DEFAULT_AS_OF) -> DataFrame:
     """Reload the saved model and predict each upcoming area day, in label units."""
-    _, path, _, _ = trained_model(spark, data_dir, "consumption", area_code)
-    model = GBTRegressionModel.load(f"{path}/model")
-    enc = Encoder.load(spark, f"{path}/encoder")
+    model, enc = ready_model(spark, data_dir, "consumption", area_code)
     rows = _scoring_rows(spark, Inputs(spark, data_dir), enc, area_code, as_of)
     return mdl.predict(model, rows).select("area_code", "day", "prediction")
 
 
 def _forecast(spark: SparkSession, data_dir: str, measure: str, uplift: float, as_of: str,
-              area_code: str = AREA) -> DataFrame:
+              area_code: str = AREA, retrain: bool = False) -> DataFrame:
     i = Inputs(spark, data_dir)
-    model, _, _, enc = trained_model(spark, data_dir, measure, area_code)
+    model, enc = ready_model(spark, data_dir, measure, area_code, retrain)
     rows = fc.future_only(_scoring_rows(spark, i, enc, area_code, as_of), as_of)
     scale = i.table(tb.MEASURE_CODES).where(F.col("measure") == measure).select("out_scale")
     preds = mdl.predict(model, rows).crossJoin(F.broadcast(scale)).select(
@@ -134,35 +146,35 @@ def _forecast(spark: SparkSession, data_dir: str, measure: str, uplift: float, a
 
 
 def publish_predictions(spark: SparkSession, data_dir: str, preds: DataFrame, measure: str, as_of: str,
-                        out_root: str) -> DataFrame:
-    """Write predictions per run hour and the indicator table with them merged in, as a new version."""
+                        root: str | None = None) -> DataFrame:
+    """Keeps the predictions and merges them into the indicator table, as a new version of it."""
     i = Inputs(spark, data_dir)
-    preds.write.mode("overwrite").partitionBy("run_hour").parquet(f"{out_root}/predictions")
+    keep(preds, table_root(spark, data_dir, root), f"predictions_{measure}")
     values = preds.select(F.lit(measure).alias("measure"), F.col("area_code").alias("rd_id2"), "day",
                           F.col("prediction").alias("param_value"))
-    merged = ind.merge_indicators(i.table(tb.INDICATOR_VALUES), ind.code_values(values, i.table(tb.MEASURE_CODES)),
-                                  as_of)
-    write_version(spark, merged, f"{out_root}/indicators")
-    return merged
+    return merged(i, ind.code_values(values, i.table(tb.MEASURE_CODES)), as_of, root, measure)
 
 
-def forecast_peak_load(spark: SparkSession, data_dir: str, as_of: str = fc.DEFAULT_AS_OF) -> DataFrame:
+def forecast_peak_load(spark: SparkSession, data_dir: str, as_of: str = fc.DEFAULT_AS_OF, root: str | None = None,
+                       retrain: bool = False) -> DataFrame:
     """Peak load for upcoming days of area 180000, published to the indicator table."""
-    preds = _forecast(spark, data_dir, "peak_load", 1.0, as_of).cache()
-    publish_predictions(spark, data_dir, preds, "peak_load", as_of, work_dir(spark, "forecast_peak_load"))
+    preds = _forecast(spark, data_dir, "peak_load", 1.0, as_of, retrain=retrain).cache()
+    publish_predictions(spark, data_dir, preds, "peak_load", as_of, root)
     return preds
 
 
-def forecast_consumption(spark: SparkSession, data_dir: str, as_of: str = fc.DEFAULT_AS_OF) -> DataFrame:
+def forecast_consumption(spark: SparkSession, data_dir: str, as_of: str = fc.DEFAULT_AS_OF, root: str | None = None,
+                         retrain: bool = False) -> DataFrame:
     """Consumption (kWh, tree uplift 1.05) for upcoming days of area 180000, published."""
-    preds = _forecast(spark, data_dir, "consumption", lab.CONSUMPTION_UPLIFT, as_of).cache()
-    publish_predictions(spark, data_dir, preds, "consumption", as_of, work_dir(spark, "forecast_consumption"))
+    preds = _forecast(spark, data_dir, "consumption", lab.CONSUMPTION_UPLIFT, as_of, retrain=retrain).cache()
+    publish_predictions(spark, data_dir, preds, "consumption", as_of, root)
     return preds
 
 
 def feature_importance(spark: SparkSession, data_dir: str, area_code: str = AREA) -> DataFrame:
     """Feature positions ranked by the number of inner nodes splitting on them."""
-    _, path, _, enc = trained_model(spark, data_dir, "consumption", area_code)
+    _, enc = ready_model(spark, data_dir, "consumption", area_code)
+    path = _model_path(spark, data_dir, "consumption", area_code, mdl.TreeParams())
     names = spark.createDataFrame(list(enumerate(enc.names())), "position int, name string")
     counts = mdl.split_counts(f"{path}/model", spark).join(F.broadcast(names), "position", "left")
     from pyspark.sql import Window
@@ -303,19 +315,14 @@ def forecast_windows(i: Inputs, enc: Encoder, area_code: str, as_of: str) -> Dat
 
 
 def forecast_consumption_sequence(spark: SparkSession, data_dir: str, as_of: str = fc.DEFAULT_AS_OF,
-                                  area_code: str = AREA) -> DataFrame:
+                                  area_code: str = AREA, root: str | None = None) -> DataFrame:
     """Upcoming daily consumption (kWh) from seven-row windows, published to the indicator table."""
     i = Inputs(spark, data_dir)
     model, _, _, enc = trained_sequence_model(spark, data_dir, area_code)
     win = forecast_windows(i, enc, area_code, as_of).withColumn("features", F.flatten("steps"))
     preds = mdl.predict(model, win).select(
         "area_code", "day", (F.col("prediction") * lab.LABEL_SCALE).alias("prediction")).cache()
-    out = work_dir(spark, "forecast_consumption_sequence")
-    values = preds.select(F.lit("consumption").alias("measure"), F.col("area_code").alias("rd_id2"), "day",
-                          F.col("prediction").alias("param_value"))
-    merged = ind.merge_indicators(i.table(tb.INDICATOR_VALUES), ind.code_values(values, i.table(tb.MEASURE_CODES)),
-                                  as_of)
-    write_version(spark, merged, f"{out}/indicators")
+    publish_predictions(spark, data_dir, preds, "consumption", as_of, root)
     return preds
 
 

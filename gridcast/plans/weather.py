@@ -3,29 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridcast.operators import forecasts as fc
 from gridcast.operators import quality, rollup
 from gridcast.plans.inputs import Inputs
 from gridcast.sources import tables as tb
+from gridcast.sources.labels import label_rejects
 from gridcast.sources.labels import parse_labels as _parse_labels
 from gridcast.sources.observations import clean_observations as _clean
+from gridcast.sources.observations import observation_rejects
+from gridcast.sources.store import keep, keep_snapshots, table_root
 
 
-def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed history: one row per station and day, latest load winning."""
-    return _clean(Inputs(spark, data_dir).observation_lines)
+def clean_observations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Typed history, one row per station and day, latest load winning; kept by station.
 
+    Lines without a real day are kept apart, with the reason.
+    """
+    lines, root = Inputs(spark, data_dir).observation_lines, table_root(spark, data_dir, root)
+    keep(observation_rejects(lines), root, "observation_rejects")
+    return keep(_clean(lines), root, "history", by="station_id")
 
-def parse_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed load labels: one value per area, measure and day."""
-    return _parse_labels(Inputs(spark, data_dir).table(tb.LOAD_HISTORY))
 
+def parse_labels(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Typed load labels, one value per area, measure and day; lines that do not parse are kept apart, with the reason."""
+    rows = Inputs(spark, data_dir).table(tb.LOAD_HISTORY)
+    keep(label_rejects(rows), table_root(spark, data_dir, root), "label_rejects")
+    return _parse_labels(rows)
 
-def snapshot_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed forecast snapshots with lead and completeness."""
-    return Inputs(spark, data_dir).snapshots
+
+def snapshot_forecasts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Typed forecast snapshots with lead and completeness, each stored once under its run hour."""
+    return keep_snapshots(Inputs(spark, data_dir).snapshots, table_root(spark, data_dir, root))
 
 
 def weighted_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +47,9 @@ def modal_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.modal_condition(i.history, i.stations)
 
 
-def rollup_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).area_series
+def rollup_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each area's daily weighted temperature and prevailing condition, kept by area."""
+    return keep(Inputs(spark, data_dir).area_series, table_root(spark, data_dir, root), "area_series", by="area_code")
 
 
 def rollup_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

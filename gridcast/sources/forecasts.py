@@ -1,8 +1,8 @@
-"""Forecast snapshots: typed, deduplicated, flagged complete, stored once per run hour."""
+"""Forecast snapshots: typed, deduplicated, flagged complete."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.context import bounded_broadcast
@@ -55,27 +55,3 @@ def snapshot_forecasts(lines: DataFrame, stations: DataFrame) -> DataFrame:
         "condition", "t_min", "t_max", "complete", "loaded_at",
     )
 
-
-def store_snapshots(spark: SparkSession, snapshots: DataFrame, root: str) -> DataFrame:
-    """Write run hours not yet stored under ``root``, partitioned by run hour.
-
-    Stored run hours are never rewritten.  New run hours are written with dynamic
-    partition overwrite, so a restart after a stop rewrites only the partitions it
-    owns and never duplicates rows.  Returns the rows written.
-    """
-    try:
-        done = spark.read.parquet(root).select("run_hour").distinct()
-    except Exception:  # nothing stored yet
-        done = None
-    if done is not None:
-        # Cut the lineage to the stored table before writing into it.
-        fresh = snapshots.join(done, "run_hour", "left_anti").checkpoint()
-    else:
-        fresh = snapshots
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        fresh.repartition("run_hour", "area_code").write.mode("overwrite").partitionBy("run_hour").parquet(root)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-    return fresh

@@ -51,8 +51,3 @@ def write_version(spark: SparkSession, table: DataFrame, root: str, version: int
     table.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{VERSION_PREFIX}{version}")
     return version
 
-
-def append_batches(table: DataFrame, url: str, dbtable: str, properties: dict, batch_size: int = 1000) -> None:
-    """Append rows to a database table over JDBC in batches of ``batch_size``."""
-    (table.write.mode("append").option("batchsize", batch_size)
-     .jdbc(url, dbtable, properties=properties))

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions.conditions import clean_condition
-from gridcast.functions.dates import newest_first, parse_day
+from gridcast.functions.dates import CJK, SLASH, newest_first, parse_day
+
+# How history files write a day.
+FORMS = (SLASH, CJK)
 
 
 def _typed_lines(lines: DataFrame) -> DataFrame:
     return lines.select(
         "station_id",
-        parse_day(F.col("day_text")).alias("day"),
+        parse_day(F.col("day_text"), FORMS).alias("day"),
         clean_condition(F.col("condition")).alias("condition"),
         "t_min",
         "t_max",
@@ -53,19 +56,10 @@ def clean_observations(lines: DataFrame) -> DataFrame:
 
 def observation_rejects(lines: DataFrame) -> DataFrame:
     """Lines set apart because their day text names no calendar date, with the reason."""
-    typed = lines.withColumn("day", parse_day(F.col("day_text")))
+    typed = lines.withColumn("day", parse_day(F.col("day_text"), FORMS))
     return typed.where(F.col("day").isNull()).select(
         *lines.columns,
         F.when(F.col("day_text").isNull() | (F.trim("day_text") == ""), F.lit("missing day_text"))
         .otherwise(F.lit("unparsable day_text")).alias("reason"),
     )
 
-
-def write_history(history: DataFrame, path: str) -> None:
-    """Write typed history partitioned by station.
-
-    Range partitioning on (station_id, day) keeps each task's files to few stations
-    while a station with very many days is still split over several tasks.
-    """
-    (history.repartitionByRange("station_id", "day")
-     .write.mode("overwrite").partitionBy("station_id").parquet(path))

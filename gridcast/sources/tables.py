@@ -82,7 +82,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored under ``data_dir``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
-
-def read_csv_lines(spark: SparkSession, path: str, schema: T.StructType, header: bool = False) -> DataFrame:
-    """Headerless (or headed) CSV files read with an explicit schema, never inferred."""
-    return spark.read.schema(schema).option("header", header).option("mode", "PERMISSIVE").csv(path)

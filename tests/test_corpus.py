@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from gridcast.operators import corpus as cp
+from gridcast.operators.typos import detect_typos
 
 # Made-up documents for this test only: prose, digits, an emoji, blank lines, a null text.
 DOCS = [
@@ -123,12 +124,13 @@ def test_flagged_spans_match_python(spark, docs_df):
     assert rows[6] == []
 
 
-def test_whole_text_typo_detection_flags_rare_filler(spark):
-    # Made-up documents for this test only: one repeated sentence and one copy with a typo.
-    docs = [(i, "the cat sat on the mat") for i in range(40)] + [(99, "the cat sxt on the mat")]
-    df = spark.createDataFrame(docs, "doc_id long, text string")
-    vocab = cp.char_vocabulary(df)
-    stats = cp.context_stats(cp.context_top_k(cp.sentence_chunks(df, vocab)), vocab)
-    out = cp.detect_typos(df, vocab, stats, min_support=5, rarity=10).collect()
-    assert [(r.doc_id, [(e.start, e.end, e.word) for e in r.errors]) for r in out] == [(99, [(9, 10, "x")])]
-    assert out[0].errors[0].candidates[0][0] == "a"
+def test_typos_are_found_inside_and_at_both_ends_of_a_word(spark):
+    # Made-up documents for this test only: one repeated sentence and copies with one typo each.
+    docs = [(i, "the cat sat on the mat") for i in range(40)]
+    docs += [(97, "the cat sat on the maz"), (98, "the cat zat on the mat"), (99, "the cat sxt on the mat"), (100, None), (101, " ")]
+    found = detect_typos(spark.createDataFrame(docs, "doc_id long, text string"), min_support=5, rarity=10).collect()
+    places = {r.doc_id: {(e.start, e.end, e.word) for e in r.errors} for r in found}
+    assert (21, 22, "z") in places[97] and (8, 9, "z") in places[98] and (9, 10, "x") in places[99]
+    assert set(places) == {97, 98, 99}
+    inner = next(e for r in found if r.doc_id == 99 for e in r.errors if e.word == "x")
+    assert inner.candidates[0][0] == "a"
