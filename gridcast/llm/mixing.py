@@ -41,7 +41,7 @@ def targets(sources: DataFrame, weights: tuple[int, ...], share: float, cap: flo
 
 
 def choose(sizes: np.ndarray, counts: np.ndarray, target: float) -> tuple[int, np.ndarray]:
-    """How often to take every document, and how many of each size to take once more, to come nearest to ``target`` from below.
+    """How often to take every document, and how many of each size to take once more, to come nearest to the rounded ``target`` without exceeding it.
 
     ``sizes`` are distinct and positive.
     """
