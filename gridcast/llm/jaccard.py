@@ -197,12 +197,13 @@ def link_tile(nodes, copies, block, sets, percent: int) -> tuple[np.ndarray, np.
     return nodes[some], nodes[label[some]], (linked @ copies.astype(np.float64)).astype(np.int64)[some]
 
 
-def keep_one(docs: DataFrame) -> DataFrame:
+def keep_one(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    Rows that share an id stay or go together; rows without an id stay.
+    The longer shingles and lower bound than in ``link_documents`` also catch short texts with one changed word.  Rows that
+    share an id stay or go together; rows without an id stay.
     """
-    copies = link_documents(docs).filter("component_id < doc_id").select("doc_id").distinct()
+    copies = link_documents(docs, words, percent).filter("component_id < doc_id").select("doc_id").distinct()
     return docs.join(bounded_broadcast(stored(copies, "copies")), "doc_id", "left_anti").select(docs.columns)
 
 
