@@ -8,8 +8,8 @@ link is possible:
 2. If two sets of similar size reach the similarity, they differ in at most ``d`` shingles.
    Cut the hash space into more than ``d`` segments, and the two agree on a whole segment.
    So every node gets one key per segment; nodes that share a key form a candidate cluster.
-   Unlike a shared shingle, a shared segment is rare between unrelated texts, however common
-   their phrases are.
+   Shingles that very many texts share are left out of the keys, so common passages seldom make
+   candidates of unrelated texts.
 3. A cluster is cut by set size into blocks.  Each pair of blocks whose sizes allow a link is
    a tile of the product; a tile accumulates overlap counts column block by column block,
    drops pairs below the bound that their sizes set, and reports which nodes hang together.
@@ -31,6 +31,8 @@ from gridcast.llm.shingles import mix, shingle_set
 BLOCK_NODES = 1024
 GROUP_NODES = 4096
 COLUMNS = 4096
+PART = 4_000_000  # shingles counted at once
+NONE = np.empty(0, np.uint64)
 
 
 def size_classes(percent: int, largest: int) -> np.ndarray:
@@ -41,30 +43,72 @@ def size_classes(percent: int, largest: int) -> np.ndarray:
     return np.array(ends)
 
 
-def segment_keys(hashes: np.ndarray, percent: int, ends: np.ndarray) -> np.ndarray:
+def signatures(hashes: np.ndarray, segments: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """A key for what a sorted set holds in each equal segment of the hash space, and which segments hold something."""
+    cuts = np.searchsorted(hashes, (np.arange(segments, dtype=np.uint64) * np.uint64(2**64 // segments)))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes))])
+    stops = np.append(cuts[1:], len(hashes))
+    return mix((sums[stops] - sums[cuts]) + np.uint64(seed << 32) + np.arange(segments, dtype=np.uint64)), stops > cuts
+
+
+def segment_keys(hashes: np.ndarray, percent: int, ends: np.ndarray, common: np.ndarray = NONE) -> np.ndarray:
     """Keys of a sorted set; sets that reach ``percent`` similarity but differ share at least one.
 
     Sets of a class with upper end ``r`` differ from partners no smaller than themselves in at most
-    ``r * (100 - percent) / percent`` shingles.  A few spare segments make sure that an agreeing segment is
-    not empty; only a set with more empty segments than spares has keys for these too.
+    ``r * (100 - percent) / percent`` shingles, and in no more once the sorted ``common`` ones are taken out of both.  Spare
+    segments make sure that an agreeing segment is not empty.  A set with more empty segments than spares also has keys for
+    all its shingles, and if these leave as many empty, for the empty segments too.
     """
     n, keys = len(hashes), []
     own = int(np.searchsorted(ends, n))
+    rare = hashes[common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] != hashes] if len(common) else hashes
     for k in (own - 1, own):
         differ = int(ends[k]) * (100 - percent) // percent
         if k < 1 or differ < 1:
             continue
-        spare = 1 + differ // 32
+        spare = 2 + differ // 6
         segments = differ + 1 + spare
-        cuts = np.searchsorted(hashes, (np.arange(segments, dtype=np.uint64) * np.uint64(2**64 // segments)))
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes))])
-        stops = np.append(cuts[1:], n)
-        sig = mix((sums[stops] - sums[cuts]) + np.uint64(k << 32) + np.arange(segments, dtype=np.uint64))
-        filled = stops > cuts
-        keys.append(sig if segments - filled.sum() > spare else sig[filled])
+        found, filled = signatures(rare, segments, 2 * k)
+        keys.append(found[filled])
+        if segments - filled.sum() > spare:
+            found, filled = signatures(hashes, segments, 2 * k + 1)
+            keys.append(found if segments - filled.sum() > spare else found[filled])
     return np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
 
 
+def common_shingles(docs: DataFrame, words: int, least: int = 100, most: int = 100_000) -> np.ndarray:
+    """Sorted hashes of the shingles that at least ``least`` different texts of ``docs(text)`` share, at most the ``most`` commonest.
+
+    Only those that repeat within one part of a task are counted, so few leave it.  Links do not depend on this list: it keeps
+    passages that many texts share from making candidates of them.
+    """
+    def count(batches):
+        seen, held, size = set(), [], 0
+        for batch in batches:
+            for text in batch.column(0):
+                found = shingle_set(text.as_buffer() if text.is_valid else b"", words)
+                node = set_id(found)
+                if node not in seen:
+                    seen.add(node)
+                    held.append(found)
+                    size += len(found)
+                if size > PART:
+                    yield repeated(held)
+                    held, size = [], 0
+        if held:
+            yield repeated(held)
+
+    counts = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    rows = counts.filter(F.col("n") >= least).orderBy(F.desc("n"), "shingle").limit(most).collect()
+    return np.sort(np.array([r.shingle for r in rows], np.int64).view(np.uint64))
+
+
+def repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
+    """The hashes that several of the sets hold, with their number."""
+    values, n = np.unique(np.concatenate(sets), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(values[n > 1].view(np.int64)), pa.array(n[n > 1], pa.int64())], ["shingle", "n"])
+
+
 def link_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
     """``doc_id, n_shingles, component_id, n_links`` for every row of ``docs(doc_id, text)``.
 
@@ -76,6 +120,8 @@ def link_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
+    common = common_shingles(docs, words)
+
     def describe(batches):
         ends, emitted = size_classes(percent, 1 << 12), set()
         for batch in batches:
@@ -86,7 +132,7 @@ def link_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFr
                     ends = size_classes(percent, 2 * len(found))
                 node = set_id(found)
                 # One row of each set in a task carries the keys: copies do not pile up on them.
-                keys.append(segment_keys(found, percent, ends) if len(found) and node not in emitted else [])
+                keys.append(segment_keys(found, percent, ends, common) if len(found) and node not in emitted else [])
                 emitted.add(node)
                 nodes.append(node)
                 sizes.append(len(found))
