@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridcast.context import work_dir
 from gridcast.functions import features as ff
@@ -14,6 +15,8 @@ from gridcast.operators import rollup, splits
 from gridcast.operators.encoder import Encoder
 from gridcast.plans.inputs import Inputs
 from gridcast.sources import tables as tb
+from gridcast.sources.exports import read_csv, write_csv
+from gridcast.sources.store import table_root
 
 MEASURE = "consumption"
 
@@ -22,6 +25,32 @@ def join_labels(spark: SparkSession, data_dir: str, measure: str = MEASURE) -> D
     return Inputs(spark, data_dir).training(measure)
 
 
+# The columns of exported training files; the measure names the folder.
+TRAINING_FILE = T.StructType([
+    T.StructField("area_code", T.StringType()),
+    T.StructField("DATA_DATETIME", T.DateType()),
+    T.StructField("weather", T.StringType()),
+    T.StructField("tp_min", T.DecimalType(10, 2)),
+    T.StructField("tp_max", T.DecimalType(10, 2)),
+    T.StructField("PARAM_VALUE", T.DoubleType()),
+    T.StructField("measure", T.StringType()),
+])
+
+
+def export_training_csv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Writes the training rows of both measures as CSV for other tools, and returns what the files hold.
+
+    Each export is a new version that replaces the one before; a stopped export leaves that in place.
+    """
+    i, root = Inputs(spark, data_dir), table_root(spark, data_dir, root)
+    rows = i.training("peak_load").withColumn("measure", F.lit("peak_load")).union(
+        i.training("consumption").withColumn("measure", F.lit("consumption")))
+    write_csv(rows.toDF(*TRAINING_FILE.names), root, "training_csv", by="measure")
+    return read_csv(spark, root, "training_csv", TRAINING_FILE).select(
+        "area_code", "measure", F.col("DATA_DATETIME").alias("day"), F.col("weather").alias("condition"),
+        F.col("tp_min").alias("t_min"), F.col("tp_max").alias("t_max"), F.col("PARAM_VALUE").alias("label"))
+
+
 def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return lab.drop_missing(Inputs(spark, data_dir).area_series)
 

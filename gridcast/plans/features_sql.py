@@ -11,6 +11,13 @@ JOIN ({PARSE_LABELS_SQL}) l ON l.area_code = r.area_code AND l.day = r.day AND l
 WHERE r.t_max IS NOT NULL
 """
 
+EXPORT_TRAINING_CSV_SQL = f"""
+SELECT r.area_code, l.measure, r.day, r.condition, r.t_min, r.t_max, l.value / 10000.0 AS label
+FROM ({ROLLUP_HISTORY_SQL}) r
+JOIN ({PARSE_LABELS_SQL}) l ON l.area_code = r.area_code AND l.day = r.day AND l.measure IN ('peak_load', 'consumption')
+WHERE r.t_max IS NOT NULL
+"""
+
 DROP_MISSING_SQL = f"SELECT * FROM ({ROLLUP_HISTORY_SQL}) WHERE t_max IS NOT NULL"
 
 SEASON_FILTER_SQL = f"SELECT * FROM ({JOIN_LABELS_SQL}) WHERE month(day) BETWEEN 4 AND 10"

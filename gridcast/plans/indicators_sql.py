@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what the indicator publishing jobs return."""
 
-from gridcast.plans.weather_sql import AREA_PLUS_STATIONS_SQL, AS_OF, PARSE_LABELS_SQL
+from gridcast.plans.weather_sql import (
+    AREA_PLUS_STATIONS_SQL, AS_OF, CLEAN_OBSERVATIONS_SQL, PARSE_LABELS_SQL, ROLLUP_HISTORY_SQL,
+)
 
 KEYS = ["table_id", "edition_id", "source_id", "param_id", "timeflag_id", "data_datetime",
         "rd_id1", "rd_id2", "param_unit", "data_type"]
@@ -104,3 +106,35 @@ WHERE EXISTS (SELECT 1 FROM ({_BACKFILL}) c WHERE {_ON.replace('t.', 'm.')})
 SCAN_INDICATORS_SQL = """
 SELECT * FROM indicator_values WHERE param_id = 'PWD00912*' AND rd_id1 = 'RWX02001'
 """
+
+COPY_DOWNSTREAM_SQL = " UNION ALL ".join(
+    f"SELECT '{system}' AS system, * EXCLUDE (trans_hny_status, trans_status_nyj, trans_status_self) "
+    f"FROM indicator_values WHERE {system} IS DISTINCT FROM '1'"
+    for system in ("trans_hny_status", "trans_status_nyj", "trans_status_self"))
+
+AUDIT_PUBLISHED_SQL = f"""
+WITH p AS (
+  SELECT m.measure, i.rd_id2 AS place_code, CAST(i.data_datetime AS DATE) AS day, i.param_value AS published,
+         row_number() OVER (PARTITION BY m.measure, i.rd_id2, i.data_datetime
+                            ORDER BY i.last_modified DESC NULLS LAST, i.event_id DESC) AS rn
+  FROM indicator_values i JOIN measure_codes m
+    USING (table_id, edition_id, source_id, param_id, timeflag_id, rd_id1, param_unit, data_type)),
+places AS (
+  SELECT code, any_value(station_id) AS station_id, any_value(area_code) AS area_code
+  FROM (SELECT region_code AS code, station_id, NULL AS area_code FROM stations
+        UNION SELECT area_code, NULL, area_code FROM stations)
+  GROUP BY code HAVING count(*) = 1),
+h AS ({CLEAN_OBSERVATIONS_SQL}),
+r AS ({ROLLUP_HISTORY_SQL}),
+measured AS (
+  SELECT q.code, 't_min' AS measure, h.day, CAST(h.t_min AS DOUBLE) AS v FROM h JOIN places q ON q.station_id = h.station_id
+  UNION ALL SELECT q.code, 't_max', h.day, h.t_max FROM h JOIN places q ON q.station_id = h.station_id
+  UNION ALL SELECT q.code, 't_min', r.day, r.t_min FROM r JOIN places q ON q.area_code = r.area_code
+  UNION ALL SELECT q.code, 't_max', r.day, r.t_max FROM r JOIN places q ON q.area_code = r.area_code
+  UNION ALL SELECT q.code, l.measure, l.day, l.value FROM ({PARSE_LABELS_SQL}) l JOIN places q ON q.area_code = l.area_code)
+SELECT p.measure, p.place_code, count(*) AS days, count(p.published - m.v) AS n,
+       round(avg(abs(p.published - m.v)), 6) AS mae, round(avg(p.published - m.v), 6) AS bias
+FROM p JOIN places q ON q.code = p.place_code
+LEFT JOIN measured m ON m.code = p.place_code AND m.measure = p.measure AND m.day = p.day
+WHERE p.rn = 1 GROUP BY p.measure, p.place_code
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.operators import forecasts as fc
-from gridcast.operators import quality, rollup
+from gridcast.operators import gaps, quality, rollup
 from gridcast.plans.inputs import Inputs
 from gridcast.sources import tables as tb
 from gridcast.sources.labels import label_rejects
@@ -37,6 +37,17 @@ def snapshot_forecasts(spark: SparkSession, data_dir: str, root: str | None = No
     return keep_snapshots(Inputs(spark, data_dir).snapshots, table_root(spark, data_dir, root))
 
 
+def complete_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Station history with gaps filled from the nearest station, so that one gap no longer voids an area's day.
+
+    Keeps the filled history by station and the area series rolled up from it by area.
+    """
+    i, root = Inputs(spark, data_dir), table_root(spark, data_dir, root)
+    filled = keep(gaps.complete_history(i.history, i.stations), root, "complete_history", by="station_id")
+    keep(rollup.rollup_history(filled, i.stations), root, "complete_area_series", by="area_code")
+    return filled.drop("condition")
+
+
 def weighted_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     return rollup.weighted_temperature(i.history, i.stations)

@@ -34,6 +34,28 @@ r AS (
 SELECT station_id, day, condition, t_min, t_max, loaded_at FROM r WHERE rn = 1
 """
 
+
+def _nearest_sql(field: str) -> str:
+    """Per station and day: its own value of a field or that of the nearest station of the area, and whose it is."""
+    order = "{'o': a.station_id <> b.station_id, 'd': round(sqrt((b.lon - a.lon) * (b.lon - a.lon) + (b.lat - a.lat) * (b.lat - a.lat)), 9), 's': b.station_id}"
+    return f"""SELECT a.station_id, a.day, arg_min(b.{field}, {order}) AS value, arg_min(b.station_id, {order}) AS source
+  FROM c a JOIN c b ON b.area_code = a.area_code AND b.day = a.day AND b.{field} IS NOT NULL GROUP BY a.station_id, a.day"""
+
+
+COMPLETE_HISTORY_SQL = f"""
+WITH h AS ({CLEAN_OBSERVATIONS_SQL}),
+d AS (SELECT DISTINCT s.area_code, h.day FROM h JOIN stations s ON s.station_id = h.station_id),
+c AS (
+  SELECT d.area_code, s.station_id, s.lon, s.lat, d.day, h.t_min, h.t_max
+  FROM d JOIN stations s ON s.area_code = d.area_code
+  LEFT JOIN h ON h.station_id = s.station_id AND h.day = d.day),
+low AS ({_nearest_sql("t_min")}),
+high AS ({_nearest_sql("t_max")})
+SELECT c.station_id, c.day, low.value AS t_min, high.value AS t_max, low.source AS min_from, high.source AS max_from
+FROM c LEFT JOIN low ON low.station_id = c.station_id AND low.day = c.day
+LEFT JOIN high ON high.station_id = c.station_id AND high.day = c.day
+"""
+
 PARSE_LABELS_SQL = f"""
 WITH t AS (
   SELECT area_code, measure, source_file, row_no,

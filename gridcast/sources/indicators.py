@@ -18,15 +18,15 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed version numbers under ``root`` (those with a success marker)."""
+def versions(spark: SparkSession, root: str, whole: bool = True) -> list[int]:
+    """Committed version numbers under ``root`` (those with a success marker); all that were begun unless ``whole``."""
     fs, path = _fs(spark, root)
     if not fs.exists(path):
         return []
     out = []
     for st in fs.listStatus(path):
         name = st.getPath().getName()
-        if name.startswith(VERSION_PREFIX) and fs.exists(st.getPath().suffix("/_SUCCESS")):
+        if name.startswith(VERSION_PREFIX) and (not whole or fs.exists(st.getPath().suffix("/_SUCCESS"))):
             out.append(int(name[len(VERSION_PREFIX):]))
     return sorted(out)
 

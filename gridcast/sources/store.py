@@ -20,16 +20,28 @@ def table_root(spark: SparkSession, data_dir: str, root: str | None = None) -> s
     return (root or f"{shared_dir(spark)}/gridcast/tables/{hashlib.sha1(data_dir.encode()).hexdigest()[:16]}").rstrip("/")
 
 
+def latest_path(spark: SparkSession, root: str, name: str) -> str | None:
+    """The folder of the newest whole version of a table; None if there is none."""
+    found = versions(spark, f"{root}/{name}")
+    return f"{root}/{name}/{VERSION_PREFIX}{found[-1]}" if found else None
+
+
+def next_path(spark: SparkSession, root: str, name: str) -> str:
+    """The folder for the next version of a table, past those that stopped jobs left unfinished."""
+    started = versions(spark, f"{root}/{name}", whole=False)
+    return f"{root}/{name}/{VERSION_PREFIX}{(started or [0])[-1] + 1}"
+
+
 def latest(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The newest whole version of a table; None if there is none."""
-    found = versions(spark, f"{root}/{name}")
-    return spark.read.parquet(f"{root}/{name}/{VERSION_PREFIX}{found[-1]}") if found else None
+    path = latest_path(spark, root, name)
+    return spark.read.parquet(path) if path else None
 
 
 def keep(df: DataFrame, root: str, name: str, by: str | None = None) -> DataFrame:
     """Writes ``df`` as the next version of a table, in one folder per value of ``by``, and reads it back."""
     spark = df.sparkSession
-    path = f"{root}/{name}/{VERSION_PREFIX}{(versions(spark, f'{root}/{name}') or [0])[-1] + 1}"
+    path = next_path(spark, root, name)
     if by is None:
         df.write.parquet(path)
     else:  # ranges of the value keep the files of one folder in few tasks

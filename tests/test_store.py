@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridcast.operators import geometry, labels
 from gridcast.plans import indicators, pages, weather
 from gridcast.sources import pages as pg
+from gridcast.sources.exports import read_csv, write_csv
 from gridcast.sources.store import keep, keep_snapshots, latest
 
 SNAPSHOT = "run_hour timestamp_ntz, area_code string, station_id long, t_max int"
@@ -81,3 +82,24 @@ def test_neighbours_of_stations_near_one_line(spark):
         x, y = next(p[2:] for p in points if p[0] == r.station_id)
         near = sorted(((x - p[2]) ** 2 + (y - p[3]) ** 2) ** 0.5 for p in points if p[0] != r.station_id)
         assert (r.d1, r.d2) == pytest.approx(tuple(near[:2]))
+
+
+def test_rows_are_delivered_once_until_they_change(spark, sf001, tmp_path):
+    root = str(tmp_path)
+    first = indicators.copy_downstream(spark, sf001, root)
+    files = spark.read.option("header", True).csv(f"{root}/deliveries/of_version_0/version=1")
+    assert not first.isEmpty() and files.count() == first.count()
+    assert indicators.copy_downstream(spark, sf001, root).isEmpty()
+    changed = indicators.upsert_indicators(spark, sf001, root=root).filter("trans_hny_status IS NULL")
+    again = indicators.copy_downstream(spark, sf001, root).filter("system = 'trans_hny_status'")
+    assert same(again.select("event_id"), changed.select("event_id"))
+
+
+def test_csv_files_give_back_every_value(spark, tmp_path):
+    # Texts made up for the test: each holds a character that CSV treats in its own way.
+    texts = [None, " a ", "a,b", 'a"b', "a\\", 'a\\"b', "a\nb", "a\r\nb", "#x", "\\N"]
+    rows = spark.createDataFrame([(t, i / 3, dt.date(2020, 1, 1 + i), "m") for i, t in enumerate(texts)],
+                                 "text string, x double, day date, kind string")
+    for _ in range(2):  # the second export replaces the first
+        write_csv(rows, str(tmp_path), "out", by="kind")
+    assert same(read_csv(spark, str(tmp_path), "out", rows.schema), rows)
