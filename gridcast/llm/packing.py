@@ -90,7 +90,7 @@ class Plan:
         return [(sequence, offset, fits), (sequence + 1, 0, length - fits)][:1 + (fits < length)]
 
 
-PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PIECE = "doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
 
 
 def pack(docs: DataFrame, window: int = 2048, end: int = 1, tokenizer_dir: str | None = None) -> DataFrame:
@@ -98,7 +98,7 @@ def pack(docs: DataFrame, window: int = 2048, end: int = 1, tokenizer_dir: str |
 
     A document's ids are those of its text and then ``end``; null and empty texts have only that one.  Each id lies in
     exactly one piece: ``start`` counts the document's ids before it, ``offset`` the sequence's.  Rows that repeat are packed as
-    often as they occur.  ``ids_crc32`` is the checksum of the piece's ids as 32-bit numbers.
+    often as they occur.  ``ids`` are the piece's own ids.
     """
     ranks = vocabulary(tokenizer_dir)
     stop = np.array([end], "<u2").tobytes()
@@ -125,22 +125,41 @@ def pack(docs: DataFrame, window: int = 2048, end: int = 1, tokenizer_dir: str |
     span = max((r.most for r in counts), default=0) // window + 1
 
     def pieces(batches):
+        names = [c.split()[0] for c in PIECE.split(", ")]
         for batch in batches:
-            out = []
-            for doc, ids, n, left, rank in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                whole = plan.sequences + (rank * window + left) * span
-                parts = [(whole + k, 0, window) for k in range(n // window)] + (plan.place(left, rank) if left else [])
-                wide, start = np.frombuffer(ids, "<u2").astype("<u4"), 0
-                for sequence, offset, length in parts:
-                    out.append((doc, start, length, zlib.crc32(wide[start:start + length]), n, sequence, offset))
-                    start += length
-            names = [c.split()[0] for c in PIECE.split(", ")]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out, strict=True)] if out else [pa.array([], pa.int64())] * 7, names)
+            for i in range(0, batch.num_rows, 500):
+                out, tokens = [], []
+                for doc, ids, n, left, rank in zip(*(c.to_pylist() for c in batch.slice(i, 500).columns), strict=True):
+                    whole = plan.sequences + (rank * window + left) * span
+                    parts = [(whole + k, 0, window) for k in range(n // window)] + (plan.place(left, rank) if left else [])
+                    start = 0
+                    for sequence, offset, length in parts:
+                        out.append((doc, start, length, n, sequence, offset))
+                        start += length
+                    tokens.append(ids)  # the pieces follow one another without gaps
+                doc, start, length, n, sequence, offset = (pa.array(c, pa.int64()) for c in zip(*out, strict=True))
+                ends = np.concatenate([[0], np.cumsum(length.to_numpy())]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(tokens), "<u2").astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([doc, start, length, lists, n, sequence, offset], names)
 
     ranked = spread_rank(encoded, ["left"], [F.col("doc_id"), F.col("tokens")], "rank")
     return ranked.select("doc_id", "ids", "tokens", "left", "rank").mapInArrow(pieces, PIECE)
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with ``ids_crc32``, the checksum of a piece's ids as 32-bit numbers, in place of ``ids``."""
+    def check(batches):
+        for batch in batches:
+            at = batch.schema.get_field_index("ids")
+            ids = batch.column(at)
+            ends, wide = ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False).astype("<u4")
+            sums = [zlib.crc32(wide[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:at], pa.array(sums, pa.int64()), *batch.columns[at + 1:]], names)
+
+    names = ["ids_crc32" if c == "ids" else c for c in pieces.columns]
+    return pieces.mapInArrow(check, PIECE.replace("ids array<int>", "ids_crc32 long"))
+
+
 def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents as training sequences of 2048 tokens."""
-    return pack(read(spark, sf_dir, "documents"))
+    """All documents as training sequences of 2048 tokens, each piece with the checksum of its ids."""
+    return with_checksums(pack(read(spark, sf_dir, "documents")))
