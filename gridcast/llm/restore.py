@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 import numpy as np
@@ -13,6 +14,10 @@ CLOSING = "!|+"
 # Symbols of the character model: word edge, a-z, one for every other letter, one for digits and signs.
 EDGE, OTHER, SIGN, SYMBOLS = 0, 27, 28, 29
 LIMIT = 0x3000
+# Symbols of the longest word that a spelled-out run is cut into.
+LONGEST = 30
+# Cost of a word that is not among the known ones, besides that of its characters.
+UNKNOWN = 5.0
 
 
 def _table() -> np.ndarray:
@@ -28,6 +33,8 @@ def _table() -> np.ndarray:
 
 
 SYMBOL = _table()
+ALIKE = np.array([chr(c) in STANDS_FOR for c in range(LIMIT + 1)])
+CLOSES = np.array([chr(c) in CLOSING for c in range(LIMIT + 1)])
 
 
 def code_points(text: str) -> np.ndarray:
@@ -58,16 +65,22 @@ def costs(counts: np.ndarray) -> np.ndarray:
 
 
 class Restorer:
-    """Rewrites disguised words of lower-case texts as the model finds them likeliest."""
+    """Rewrites disguised words of lower-case texts as the model finds them likeliest.
 
-    def __init__(self, cost: np.ndarray, remember: int = 200_000):
+    ``words`` are counts of plain words; they tell where the words of a spelled-out run end.
+    """
+
+    def __init__(self, cost: np.ndarray, words: dict[str, int] | None = None, remember: int = 200_000):
         self.cost, self.known, self.remember = cost.tolist(), {}, remember
+        total = sum((words or {}).values())
+        self.words = {w: math.log(total / n) for w, n in (words or {}).items()}
+        self.beginnings = {w[:i] for w in self.words for i in range(len(w) + 1)}
 
     def restore(self, text: str) -> str:
         """``text`` in lower case, with its disguised words as the likeliest plain ones.
 
         A word is read anew if it mixes letters with look-alike signs, repeats a letter three times or more,
-        or is spelled out in single letters.
+        or is spelled out in single letters and look-alike signs.
         """
         text = text.lower()
         codes = code_points(text)
@@ -78,8 +91,11 @@ class Restorer:
         word = kind > EDGE
         marks = np.flatnonzero((kind[1:] == SIGN) & letter[:-1] | (kind[:-1] == SIGN) & letter[1:])
         triple = np.flatnonzero((codes[2:] == codes[1:-1]) & (codes[1:-1] == codes[:-2]) & letter[2:])
-        edge = np.concatenate([[True], ~word, [True]])
-        single = letter & edge[:-2] & edge[2:]
+        near = np.minimum(codes, LIMIT)
+        edge = np.concatenate([[True], ~word, [True, True]])
+        closing = np.concatenate([CLOSES[near], [False, False]])
+        ends = edge[2:] | closing[1:] & np.concatenate([edge[3:] | closing[2:], [True]])
+        single = (letter | ALIKE[near]) & edge[:-3] & ends[:-1]
         spelled = np.flatnonzero(single[4:] & single[2:-2] & single[:-4]) if len(codes) > 4 else triple[:0]
         if not len(marks) and not len(triple) and not len(spelled):
             return text
@@ -88,21 +104,18 @@ class Restorer:
         for at in np.concatenate([marks, marks + 1, triple]).tolist():
             i = int(np.searchsorted(gaps, at))
             if i and word[at]:
-                spans.add((int(gaps[i - 1]) + 1, int(gaps[i])))
+                spans.add((int(gaps[i - 1]) + 1, int(gaps[i]), 1))
         if len(spelled):
-            run = np.zeros(len(codes), bool)
-            for k in (0, 2, 4):
-                run[spelled + k] = True
-            at = np.flatnonzero(run)
-            breaks = np.flatnonzero(np.diff(at) != 2)
-            for a, b in zip(np.concatenate([[0], breaks + 1]), np.concatenate([breaks, [len(at) - 1]]), strict=True):
-                spans.add((int(at[a]), int(at[b]) + 1))
+            at = np.flatnonzero(single)
+            for run in np.split(at, np.flatnonzero(np.diff(at) != 2) + 1):
+                if len(run) > 2 and letter[run].any():
+                    spans.add((int(run[0]), int(run[-1]) + 1, 2))
         pieces, done = [], 0
-        for a, b in sorted(spans):
+        for a, b, step in sorted(spans):
             while b > a and text[b - 1] in CLOSING:
-                b -= 1
+                b -= step
             if b > a >= done:
-                pieces += [text[done:a], self.word(text[a:b])]
+                pieces += [text[done:a], self.word(text[a:b]) if step == 1 else self.spelled(text[a:b:2])]
                 done = b
         return "".join(pieces) + text[done:]
 
@@ -116,8 +129,6 @@ class Restorer:
 
     def decode(self, disguised: str) -> str:
         """The likeliest path through the word's lattice: signs as letters or as they are, long runs as one or two letters."""
-        if len(disguised) > 1 and re.fullmatch(r"\w(?:\W\w)+", disguised):
-            disguised = disguised[::2]
         steps = []
         for run in re.finditer(r"(.)\1*", disguised, re.S):
             c, n = run[1], len(run[0])
@@ -138,6 +149,37 @@ class Restorer:
             paths = then
         return min(paths.values())[1]
 
+    def spelled(self, run: str) -> str:
+        """The likeliest words of a run of single symbols; a word may end between any two of them.
+
+        A known word costs what its frequency says, any other one what its characters say.  Of three or more equal
+        symbols that stand for letters, all but the first may be left out.
+        """
+        choices = [[c, *STANDS_FOR.get(c, "")] for c in run]
+        long = {i for m in re.finditer(r"(.)\1\1+", run, re.S) for i in range(m.start() + 1, m.end())}
+        best = [(0.0, -1, "")] + [(math.inf, -1, "")] * len(run)
+        for start in range(len(run)):
+            known, other = {""}, {(EDGE, EDGE): (best[start][0] + UNKNOWN * bool(self.words), "")}
+            for i in range(start, min(len(run), start + LONGEST)):
+                longer = {w + c for w in known for c in choices[i]} & self.beginnings
+                then = {}
+                for (x, y), (cost, text) in other.items():
+                    for c in choices[i]:
+                        s = _symbol(c)
+                        found = (cost + self.cost[x][y][s], text + c)
+                        then[y, s] = min(found, then.get((y, s), found))
+                    if i in long and EDGE < y < SIGN:
+                        then[x, y] = min((cost, text), then.get((x, y), (cost, text)))
+                known, other = longer | {w for w in known if i in long and w}, then
+                ends = [(best[start][0] + self.words[w], start, w) for w in known if w in self.words]
+                ends += [(cost + self.cost[x][y][EDGE], start, text) for (x, y), (cost, text) in other.items()]
+                best[i + 1] = min(best[i + 1], *ends)
+        words, at = [], len(run)
+        while at:
+            _, at, word = best[at]
+            words.append(word)
+        return " ".join(reversed(words))
+
 
 def _symbol(c: str) -> int:
     return int(SYMBOL[min(ord(c), LIMIT)])
