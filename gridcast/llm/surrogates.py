@@ -1,9 +1,10 @@
 """Personal data replaced by made-up values of the same kind, as columns of Spark functions only.
 
-Every value gets a surrogate from a keyed hash, so the same person, address or number reads the same wherever it occurs, and
-nobody without the key can tell which it was.  A surrogate keeps its value's form: digits stay digits, separators and country
-codes stay in place, card numbers keep a valid check digit, and names keep gender, script and number of words.  Values whose
-surrogates collide with one another or with a value that really occurs are hashed again until all differ.
+Every value gets a surrogate from a keyed hash of its normal form, so the same person, address or number reads the same wherever
+and however it is written, and nobody without the key can tell which it was.  A surrogate keeps its value's form: digits stay
+digits, separators and country codes stay in place, card numbers keep a valid check digit, and names keep gender, script and
+number of words.  Given and family names have surrogates of their own.  Values whose surrogates collide with one another or with
+a value that really occurs are hashed again until all differ; initials only become other initials.
 """
 
 from __future__ import annotations
@@ -17,7 +18,13 @@ from gridcast.llm.common import read, stored
 # Forms of address by the gender they tell; names are found behind them.
 MALE = r"Mr|Herrn?|Monsieur|Señor|Sr|Господин"
 FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
-NAME = rf"(?<=\b(?:{MALE}|{FEMALE})\.? )\p{{Lu}}\p{{L}}+(?:[ -]\p{{Lu}}\p{{Ll}}+)?"
+TITLE = r"(?:(?:Dr|Prof|Professor|Доктор)\.? )?"
+ADDRESS = rf"\b(?:{MALE}|{FEMALE})\.? {TITLE}{TITLE}"
+# One word of a name, with apostrophes and inner capitals; names have any number of them, with initials and particles between.
+WORD = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]+(?:['’]\p{Lu}[\p{L}\p{M}]+)*"
+INITIALS = r"(?:\p{Lu}(?:\.[ -]?| (?=\p{Lu})))*"
+PARTICLES = r"(?:(?:van|von|vom|zu|zum|zur|de|del|della|der|den|des|di|da|do|dos|du|la|las|le|los|el|al|bin|ibn|ten|ter) )*"
+NAME = rf"{PARTICLES}{INITIALS}{WORD}(?:[ -]{PARTICLES}{INITIALS}{WORD})*"
 # Kinds of values in the order in which they are tried at one place.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
@@ -27,10 +34,13 @@ PATTERNS = {
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?![\w-])|(?<![\w.+-])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?![\w-])"
              r"|(?<![\w.+-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])",
-    "name": NAME,
 }
 ANY = "|".join(PATTERNS.values())
-SIGN = rf"\d|@|\b(?:{MALE}|{FEMALE})\.? \p{{Lu}}"
+SIGN = r"\d|@"
+# What separates the digits and letters of a number.
+BETWEEN = " .-()"
+# Country codes of phone numbers.
+CODE = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 # Surrogate names by script and gender, and family names by script.
 GIVEN = {
     ("latin", "male"): ["Adam", "Bruno", "Carl", "David", "Emil", "Felix", "Hugo", "Ivan", "Jonas", "Leo", "Martin", "Noel", "Oscar", "Paul", "Simon", "Victor"],
@@ -45,9 +55,20 @@ STARTS = {"latin": ["Al", "Bar", "Cor", "Del", "El", "Far", "Gar", "Hal", "Kel",
 
 
 def kind_of(value: Column) -> Column:
-    """The kind of a value that ANY matched; what fits no other form is a name."""
-    strict = [F.when(value.rlike(f"^(?:{p})$"), F.lit(k)) for k, p in PATTERNS.items() if k != "name"]
-    return F.coalesce(*strict, F.lit("name"))
+    """The kind of a value that ANY matched; null for any other."""
+    return F.coalesce(*[F.when(value.rlike(f"^(?:{p})$"), F.lit(k)) for k, p in PATTERNS.items()])
+
+
+def normal(kind: Column, value: Column) -> Column:
+    """The form in which all ways to write ``value`` are the same."""
+    return (F.when(kind.isin("card", "iban", "social", "phone", "ip"), value)
+            .otherwise(F.translate(F.lower(value), "’", "'")))
+
+
+def written(kind: Column, value: Column, new: Column) -> Column:
+    """The normal form ``new`` written as ``value`` is."""
+    name = F.when(value == F.upper(value), F.upper(new)).otherwise(F.initcap(new))
+    return F.when(kind.isin("given", "family", "initial"), name).otherwise(new)
 
 
 def _pick(words: list[str], digest: Column, at: int | Column) -> Column:
@@ -72,7 +93,7 @@ def _digits(value: Column, digest: Column, keep: Column) -> Column:
 
 
 def _card(value: Column, digest: Column) -> Column:
-    """A card number of the same issuer and spacing whose last digit checks the others (Luhn)."""
+    """A card number of the same issuer whose last digit checks the others (Luhn)."""
     drawn = F.regexp_replace(_digits(value, digest, F.lit(1)), r"\d$", "")
     figures = F.reverse(F.split(F.regexp_replace(drawn, "[^0-9]", ""), ""))
 
@@ -85,37 +106,67 @@ def _card(value: Column, digest: Column) -> Column:
 
 
 def surrogate(kind: Column, gender: Column, value: Column, tries: Column, key: str) -> Column:
-    """The made-up value for ``value``; each number of ``tries`` gives another."""
+    """The made-up value for the normal form ``value``, in normal form too; each number of ``tries`` gives another."""
     digest = F.sha2(F.concat_ws("\x01", F.lit(key), kind, value, tries.cast("string")), 256)
     again = F.when(tries > 0, F.concat(F.lit("."), F.substring(digest, 40, 8))).otherwise("")
     local = F.translate(F.substring(digest, 1, 12), "0123456789", "ghijkmnprs")
     email = F.concat(local, again, F.lit("@example."), F.substring_index(value, ".", -1))
     ip = F.concat_ws(".", (240 + F.pmod(_byte(digest, 1).cast("int"), F.lit(15))).cast("string"), _byte(digest, 3), _byte(digest, 5), _byte(digest, 7))
-    code = F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0))
+    phone = _digits(value, digest, F.length(F.regexp_extract(value, CODE, 0)))
 
     def named(script: str) -> Column:
-        first = F.when(gender == "female", _pick(GIVEN[script, "female"], digest, 1)).otherwise(_pick(GIVEN[script, "male"], digest, 1))
-        more = F.when(tries > 0, _pick([e for e in ENDINGS[script]], digest, F.pmod(tries, F.lit(40)) + 8)).otherwise("")
-        family = F.concat(_pick(STARTS[script], digest, 2), _pick([s.lower() for s in STARTS[script]], digest, 3), more, _pick(ENDINGS[script], digest, 4))
-        return F.when(value.rlike("[ -]"), F.concat(first, F.regexp_extract(value, "[ -]", 0), family)).otherwise(family)
+        syllables = [x.lower() for x in STARTS[script]]
+        more = F.when(tries > 0, _pick(syllables, digest, F.pmod(tries, F.lit(40)) + 8)).otherwise("")
+        given = F.when(gender == "female", _pick(GIVEN[script, "female"], digest, 1)).otherwise(_pick(GIVEN[script, "male"], digest, 1))
+        family = F.concat(_pick(syllables, digest, 2), _pick(syllables, digest, 3), more, _pick(ENDINGS[script], digest, 4))
+        letters = "абвгдежзиклмнопр" if script == "cyrillic" else "abcdefghjklmnprs"
+        return F.when(kind == "initial", _pick(list(letters), digest, 1)).when(kind == "given", F.lower(F.concat(given, more))).otherwise(family)
 
     return (F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", _card(value, digest))
             .when(kind == "iban", _digits(value, digest, F.lit(2))).when(kind == "social", _digits(value, digest, F.lit(0)))
-            .when(kind == "phone", _digits(value, digest, code)).when(value.rlike(r"\p{IsCyrillic}"), named("cyrillic")).otherwise(named("latin")))
+            .when(kind == "phone", phone).when(value.rlike(r"\p{IsCyrillic}"), named("cyrillic")).otherwise(named("latin")))
+
+
+NO_NAMES = "CAST(array() AS array<struct<word:string,kind:string,gender:string>>)"
 
 
-def found(text: Column) -> Column:
-    """``value, kind, gender`` of each match of ANY in order; the gender is that of the form of address before a name."""
-    values = F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(1))
-    gaps = F.split(text, ANY, -1)
-    parts = F.filter(F.arrays_zip(values.alias("value"), gaps.alias("gap")), lambda p: p["value"].isNotNull())
+def names(text: Column) -> Column:
+    """``word, kind, gender`` of the words of all names behind a form of address; what follows a name's last blank is the family name."""
+    def words(full: Column) -> Column:
+        gender = F.when(full.rlike(rf"^(?:{FEMALE})\b"), "female").otherwise("male")
+        name = F.regexp_replace(full, f"^{ADDRESS}", "")
+        last = F.regexp_extract_all(F.substring_index(name, " ", -1), F.lit(WORD), F.lit(0))
+        first = F.regexp_extract_all(F.regexp_replace(name, "[^ ]*$", ""), F.lit(WORD), F.lit(0))
+        return F.concat(F.transform(last, lambda w: F.struct(w.alias("word"), F.lit("family").alias("kind"), F.lit("").alias("gender"))),
+                        F.transform(first, lambda w: F.struct(w.alias("word"), F.lit("given").alias("kind"), gender.alias("gender"))))
 
-    def describe(p: Column) -> Column:
-        kind = kind_of(p["value"])
-        gender = F.when(kind == "name", F.when(p["gap"].rlike(rf"\b(?:{FEMALE})\.? $"), "female").otherwise("male")).otherwise("")
-        return F.struct(p["value"].alias("value"), kind.alias("kind"), gender.alias("gender"))
+    found = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(ADDRESS + NAME), F.lit(0)), words))
+    return F.when(text.rlike(ADDRESS), F.array_distinct(found)).otherwise(F.expr(NO_NAMES))
 
-    return F.when(text.rlike(SIGN), F.transform(parts, describe)).otherwise(F.expr("CAST(array() AS array<struct<value:string,kind:string,gender:string>>)"))
+
+def pattern(names: Column) -> Column:
+    """What to replace in a text that holds ``names``: all that ANY matches, each word of the names wherever it stands, and initials before them."""
+    words = F.array_join(F.array_distinct(F.flatten(F.transform(names, lambda n: F.array(n["word"], F.upper(n["word"]))))), "|")
+    word = F.concat(F.lit(r"(?<![\p{L}\p{M}\p{N}])(?:"), words, F.lit(r")(?![\p{L}\p{M}\p{N}])"))
+    dotted = F.concat(F.lit(r"(?<![\p{L}\p{M}\p{N}])\p{Lu}(?=\.(?:[ -]?\p{Lu}\.)*[ -]?(?:"), words, F.lit(r")(?![\p{L}\p{M}\p{N}]))"))
+    plain = F.lit(rf"(?<={ADDRESS}{r'(?:\p{Lu} )?' * 4})\p{{Lu}}(?= \p{{Lu}})")
+    return F.when(F.size(names) > 0, F.concat_ws("|", F.lit(ANY), word, dotted, plain)).otherwise(F.lit(ANY))
+
+
+def with_found(docs: DataFrame) -> DataFrame:
+    """``docs(text, ...)`` with ``gaps``, the text around all personal values, and ``found``: ``written, value, kind, gender`` of each in order."""
+    rows = docs.withColumn("names", names(F.col("text"))).withColumn("pattern", pattern(F.col("names")))
+    some = F.col("text").rlike(SIGN) | (F.size("names") > 0)
+
+    def describe(v: Column) -> Column:
+        name = F.get(F.filter("names", lambda n: (n["word"] == v) | (F.upper(n["word"]) == v)), F.lit(0))
+        kind = F.coalesce(kind_of(v), name["kind"], F.lit("initial"))
+        return F.struct(v.alias("written"), normal(kind, v).alias("value"), kind.alias("kind"), F.coalesce(name["gender"], F.lit("")).alias("gender"))
+
+    values = F.regexp_extract_all("text", F.concat(F.lit("("), F.col("pattern"), F.lit(")")), F.lit(1))
+    nothing = F.expr("CAST(array() AS array<struct<written:string,value:string,kind:string,gender:string>>)")
+    return (rows.withColumn("found", F.when(some, F.transform(values, describe)).otherwise(nothing))
+            .withColumn("gaps", F.when(F.size("found") > 0, F.split("text", F.col("pattern"), -1))).drop("names", "pattern"))
 
 
 def retries(values: DataFrame, key: str) -> DataFrame:
@@ -139,21 +190,28 @@ def replace_personal(docs: DataFrame, key: str) -> DataFrame:
     Texts without such values, null texts among them, stay as they are.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    values = docs.select("doc_id", F.explode(found(F.col("text"))).alias("v")).select("doc_id", "v.*")
+    docs = with_found(docs)
+    values = docs.select("doc_id", F.explode("found").alias("v")).select("doc_id", "v.value", "v.kind", "v.gender").filter("kind != 'initial'")
     values = stored(values, "found")
     again = retries(values.drop("doc_id"), key)
     # Only documents that hold a value with a second surrogate need to be told about it.
     told = (values.join(again, ["value", "kind", "gender"]).select("doc_id", F.struct(F.concat_ws("\x01", "value", "kind", "gender").alias("v"), "tries").alias("t"))
             .groupBy(F.col("doc_id").alias("id")).agg(F.map_from_entries(F.collect_set("t")).alias("tries")))
-    rows = docs.join(bounded_broadcast(stored(told, "retries")), F.col("doc_id").eqNullSafe(F.col("id")), "left").withColumn("found", found(F.col("text")))
+    rows = docs.join(bounded_broadcast(stored(told, "retries")), F.col("doc_id").eqNullSafe(F.col("id")), "left")
 
     def replaced(v: Column) -> Column:
         tries = F.coalesce(F.element_at("tries", F.concat_ws("\x01", v["value"], v["kind"], v["gender"])), F.lit(0))
-        return surrogate(v["kind"], v["gender"], v["value"], tries, key)
+        return written(v["kind"], v["written"], surrogate(v["kind"], v["gender"], v["value"], tries, key))
+
+    def further(v: Column, i: Column) -> Column:
+        """Whether a word of a name only continues the one before it."""
+        gap = F.get("gaps", i)
+        named = [F.get("found", i - k)["kind"].isin("given", "family", "initial") for k in (0, 1)]
+        return F.coalesce(named[0] & named[1] & (gap.rlike(f"^[ -]{PARTICLES}$") | (F.get("found", i - 1)["kind"] == "initial") & gap.rlike(r"^\.[ -]?$")), F.lit(False))
 
     new = F.concat(F.transform("found", replaced), F.array(F.lit("")))
-    text = F.array_join(F.zip_with(F.split("text", ANY, -1), new, lambda a, b: F.concat(a, b)), "")
-    n = F.greatest(F.size("found"), F.lit(0))
+    text = F.array_join(F.zip_with("gaps", new, lambda a, b: F.concat(a, b)), "")
+    n = F.size(F.filter("found", lambda v, i: ~further(v, i)))
     return rows.select("doc_id", F.when(n > 0, text).otherwise(F.col("text")).alias("text"), n.alias("n_replaced"))
 
 
