@@ -61,14 +61,19 @@ def kind_of(value: Column) -> Column:
 
 def normal(kind: Column, value: Column) -> Column:
     """The form in which all ways to write ``value`` are the same."""
-    return (F.when(kind.isin("card", "iban", "social", "phone", "ip"), value)
+    return (F.when(kind.isin("card", "iban", "social", "phone"), F.translate(value, BETWEEN, "")).when(kind == "ip", value)
             .otherwise(F.translate(F.lower(value), "’", "'")))
 
 
 def written(kind: Column, value: Column, new: Column) -> Column:
     """The normal form ``new`` written as ``value`` is."""
+    def lay(c: Column, i: Column) -> Column:
+        at = F.length(F.translate(F.substring(value, F.lit(1), i + 1), BETWEEN, ""))
+        return F.when(F.instr(F.lit(BETWEEN), c) > 0, c).otherwise(F.substring(new, at, F.lit(1)))
+
+    laid = F.concat(F.array_join(F.transform(F.split(value, ""), lay), ""), F.substring(new, F.length(F.translate(value, BETWEEN, "")) + 1, F.length(new)))
     name = F.when(value == F.upper(value), F.upper(new)).otherwise(F.initcap(new))
-    return F.when(kind.isin("given", "family", "initial"), name).otherwise(new)
+    return F.when(kind.isin("card", "iban", "social", "phone"), laid).when(kind.isin("given", "family", "initial"), name).otherwise(new)
 
 
 def _pick(words: list[str], digest: Column, at: int | Column) -> Column:
