@@ -111,17 +111,20 @@ def _card(value: Column, digest: Column) -> Column:
 
 
 def surrogate(kind: Column, gender: Column, value: Column, tries: Column, key: str) -> Column:
-    """The made-up value for the normal form ``value``, in normal form too; each number of ``tries`` gives another."""
+    """The made-up value for the normal form ``value``, in normal form too; each number of ``tries`` gives another.
+
+    Names and phone numbers grow with ``tries``, so there are always enough of them.
+    """
     digest = F.sha2(F.concat_ws("\x01", F.lit(key), kind, value, tries.cast("string")), 256)
     again = F.when(tries > 0, F.concat(F.lit("."), F.substring(digest, 40, 8))).otherwise("")
     local = F.translate(F.substring(digest, 1, 12), "0123456789", "ghijkmnprs")
     email = F.concat(local, again, F.lit("@example."), F.substring_index(value, ".", -1))
     ip = F.concat_ws(".", (240 + F.pmod(_byte(digest, 1).cast("int"), F.lit(15))).cast("string"), _byte(digest, 3), _byte(digest, 5), _byte(digest, 7))
-    phone = _digits(value, digest, F.length(F.regexp_extract(value, CODE, 0)))
+    phone = F.concat(_digits(value, digest, F.length(F.regexp_extract(value, CODE, 0))), F.substring(F.translate(digest, "0abcdef", "1234567"), F.lit(30), F.floor(tries / 8).cast("int")))
 
     def named(script: str) -> Column:
         syllables = [x.lower() for x in STARTS[script]]
-        more = F.when(tries > 0, _pick(syllables, digest, F.pmod(tries, F.lit(40)) + 8)).otherwise("")
+        more = F.when(tries > 0, F.array_join(F.transform(F.sequence(F.lit(1), F.greatest(tries, F.lit(1))), lambda i: _pick(syllables, digest, F.pmod(i, F.lit(59)) + 5)), "")).otherwise("")
         given = F.when(gender == "female", _pick(GIVEN[script, "female"], digest, 1)).otherwise(_pick(GIVEN[script, "male"], digest, 1))
         family = F.concat(_pick(syllables, digest, 2), _pick(syllables, digest, 3), more, _pick(ENDINGS[script], digest, 4))
         letters = "абвгдежзиклмнопр" if script == "cyrillic" else "abcdefghjklmnprs"
