@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 
@@ -11,30 +12,35 @@ import numpy as np
 # How the vocabulary's texts are cut into pieces before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
+# Has the added tokens, such as the end of a text, that the rank file lacks.
+TOKENIZER = "byte_bpe_50k.json"
 
 
-def vocabulary(folder: str | None = None) -> bytes:
-    """The rank file in ``folder``, by default the one that TOKENIZER_DIR names; about 1 MB, sent along with each task."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS), "rb") as f:
-        return f.read()
+def vocabulary(folder: str | None = None) -> tuple[bytes, dict[str, int]]:
+    """The rank file in ``folder``, by default the one that TOKENIZER_DIR names, and the ids of the added tokens; about 1 MB, sent along with each task."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, RANKS), "rb") as ranks, open(os.path.join(folder, TOKENIZER), encoding="utf-8") as tokenizer:
+        return ranks.read(), {t["content"]: t["id"] for t in json.load(tokenizer)["added_tokens"]}
 
 
 class Encoder:
     """Token ids as little-endian 16-bit numbers.
 
     A piece never reaches over the blank before a word, so a text is cut there and each distinct word is merged only once.
-    Texts where a blank is followed by more white space are encoded whole.
+    Texts where a blank is followed by more white space are encoded whole, and so are those that hold an added token, which
+    has an id of its own.
     """
 
-    def __init__(self, ranks: bytes, remember: int = 500_000):
+    def __init__(self, vocabulary: tuple[bytes, dict[str, int]], remember: int = 500_000):
         import tiktoken
 
+        ranks, added = vocabulary
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        self.bpe = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=table, special_tokens={})
+        self.bpe = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=table, special_tokens=added)
         self.lengths = np.zeros(max(table.values()) + 1, np.int64)
         for piece, rank in table.items():
             self.lengths[rank] = len(piece)
-        self.known, self.remember, self.gap = {}, remember, re.compile(r" (?:\s|$)")
+        self.known, self.remember, self.gap = {}, remember, re.compile("|".join([r" (?:\s|$)", *map(re.escape, added)]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [None if self.gap.search(t) else t.split(" ") for t in texts]
@@ -50,7 +56,7 @@ class Encoder:
         return out
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.bpe.encode_ordinary(text), "<u2").tobytes()
+        return np.array(self.bpe.encode(text, allowed_special="all"), "<u2").tobytes()
 
     def learn(self, words: set[str]) -> None:
         """Encodes the words in one text and cuts its ids where the words end."""
