@@ -2,7 +2,8 @@
 
 Paths of a host form a tree.  Segments that few of its URLs share are variable and become ``*``, which leaves a few path
 templates.  URLs under a rule label their templates.  Sibling templates whose blocked shares differ no more than chance
-explains are merged, and a template is rejected when its smoothed blocked share is high.
+explains are merged, and a template is rejected when its smoothed blocked share is high and its labels come from many of the
+segments behind its ``*``: a few labelled sections say nothing about the others.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from gridcast.context import bounded_broadcast
 from gridcast.llm.common import read, stored
 
-LEVELS = 4  # segments of a path that its template tells apart
-COMMON = 0.02  # share of a branch's URLs that makes a segment a fixed one
+SUPPORT = 5  # URLs that share a fixed segment of a path, at least
+MANY = 100  # distinct segments from which a branch counts as one of names or numbers; there a fixed one has SUPPORT times the mean
+SECTIONS = 10  # different labelled segments behind a template's * from which they speak for the others
 PRIOR = 10  # labelled URLs that the host's own share counts for in a template
 CHANCE = 2.0  # standard errors within which siblings count as alike
 REJECT = 0.8  # smoothed blocked share from which a template is rejected
@@ -41,21 +43,37 @@ def rule_for(host: Column, path: Column, rules: list[tuple[str, str]]) -> tuple[
 
 
 def templates(urls: DataFrame) -> DataFrame:
-    """``urls(host, path, ...)`` with ``template`` and its parent ``branch``."""
-    parts = F.slice(F.split(F.regexp_replace("path", "^/", ""), "/"), 1, LEVELS)
+    """``urls(host, path, ...)`` with ``template``, its parent ``branch``, and ``section``: the path up to its first variable segment."""
+    parts = F.slice(F.split(F.regexp_replace("path", "^/", ""), "/"), 1, 4)
     rows = urls.withColumn("parts", parts).withColumn("template", F.lit("")).withColumn("branch", F.lit(""))
-    for level in range(LEVELS):
+    # No segment beyond this level is shared often enough to be a fixed one.
+    shared = rows.select("host", F.posexplode("parts").alias("level", "part")).groupBy("host", "level", "part").agg(F.count(F.lit(1)).alias("n"))
+    last = shared.filter(F.col("n") >= SUPPORT).agg(F.max("level")).first()[0]
+    levels = 0 if last is None else last + 1
+    for level in range(levels):
         part = F.get("parts", F.lit(level))
         seen = rows.filter(part.isNotNull()).groupBy("host", "template", part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
-        total = seen.groupBy("host", "template").agg(F.sum("n").alias("total"))
-        # At most 1 / COMMON segments of a branch are common.
-        fixed = seen.join(total, ["host", "template"]).filter((F.col("n") >= COMMON * F.col("total")) & (F.col("n") > 1)).select(
-            F.col("host").alias("h"), F.col("template").alias("t"), F.col("part").alias("fixed"))
+        total = seen.groupBy("host", "template").agg(F.avg("n").alias("mean"), F.count(F.lit(1)).alias("segments"))
+        often = (F.col("n") >= SUPPORT) & ((F.col("segments") <= MANY) | (F.col("n") >= SUPPORT * F.col("mean")))
+        fixed = stored(seen.join(total, ["host", "template"]).filter(often).select(
+            F.col("host").alias("h"), F.col("template").alias("t"), F.col("part").alias("fixed")), "fixed")
         step = F.concat("template", F.lit("/"), F.coalesce("fixed", F.lit("*")))
         rows = (rows.join(bounded_broadcast(fixed), (F.col("host") == F.col("h")) & (F.col("template") == F.col("t")) & (part == F.col("fixed")), "left")
                 .withColumn("branch", F.when(part.isNotNull(), F.col("template")).otherwise(F.col("branch")))
                 .withColumn("template", F.when(part.isNotNull(), step).otherwise(F.col("template"))).drop("h", "t", "fixed"))
-    return rows.drop("parts")
+        if level % 4 == 3:
+            rows = stored(rows, "levels")  # keeps the plan short for deep paths
+    rest = F.size("parts") - levels
+    rows = (rows.withColumn("branch", F.when(rest > 0, F.concat("template", F.repeat(F.lit("/*"), rest - 1))).otherwise(F.col("branch")))
+            .withColumn("template", F.concat("template", F.repeat(F.lit("/*"), F.greatest(rest, F.lit(0))))))
+    variable = F.array_position(F.split("template", "/"), "*").cast("int") - 1  # the template begins with a slash
+    return rows.withColumn("section", F.when(variable > 0, F.array_join(F.slice("parts", F.lit(1), F.greatest(variable, F.lit(0))), "/"))).drop("parts")
+
+
+def told(rows: DataFrame) -> DataFrame:
+    """``host, template`` of the templates whose labels come from SECTIONS different sections or more."""
+    sections = rows.filter("verdict IS NOT NULL AND section IS NOT NULL").select("host", "template", "section").distinct()
+    return sections.groupBy("host", "template").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= SECTIONS).select("host", "template")
 
 
 def rejected(rows: DataFrame) -> DataFrame:
@@ -85,7 +103,7 @@ def judge(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     rows = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, verdict = rule_for(F.col("host"), F.col("path"), rules)
     rows = stored(templates(rows.withColumn("rule", rule).withColumn("verdict", verdict)), "templates")
-    bad = rejected(rows).select(F.col("host").alias("h"), F.col("template").alias("t"))
+    bad = rejected(rows).join(told(rows), ["host", "template"]).select(F.col("host").alias("h"), F.col("template").alias("t"))
     found = rows.join(bounded_broadcast(stored(bad, "rejected")), (F.col("host") == F.col("h")) & (F.col("template") == F.col("t")), "left")
     own = F.when(F.col("t").isNotNull(), "block").otherwise("allow")
     return found.select("page_id", "host", "path", "rule", F.coalesce("verdict", own).alias("verdict"), "template")
