@@ -44,7 +44,7 @@ def rule_for(host: Column, path: Column, rules: list[tuple[str, str]]) -> tuple[
 
 def templates(urls: DataFrame) -> DataFrame:
     """``urls(host, path, ...)`` with ``template``, its parent ``branch``, and ``section``: the path up to its first variable segment."""
-    parts = F.slice(F.split(F.regexp_replace("path", "^/", ""), "/"), 1, 4)
+    parts = F.split(F.regexp_replace("path", "^/", ""), "/")
     rows = urls.withColumn("parts", parts).withColumn("template", F.lit("")).withColumn("branch", F.lit(""))
     # No segment beyond this level is shared often enough to be a fixed one.
     shared = rows.select("host", F.posexplode("parts").alias("level", "part")).groupBy("host", "level", "part").agg(F.count(F.lit(1)).alias("n"))
