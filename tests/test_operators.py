@@ -15,7 +15,7 @@ D = dt.date(2020, 8, 1)
 
 
 def stations(spark, n=14, weights=None):
-    w = weights or [0.23, 0.07, 0.07, 0.05, 0.10, 0.08, 0.07, 0.02, 0.05, 0.06, 0.05, 0.06, 0.07, 0.03]
+    w = weights or [0.11, 0.09, 0.04, 0.12, 0.03, 0.08, 0.06, 0.10, 0.05, 0.07, 0.02, 0.13, 0.08, 0.04]
     rows = [(100 + i, "A", i, Decimal(str(w[i])), f"r{i}", float(i), 0.0) for i in range(n)]
     return spark.createDataFrame(rows, "station_id long, area_code string, ord int, weight decimal(6,4), "
                                        "region_code string, lat double, lon double")
@@ -29,10 +29,10 @@ def test_weighted_sums_are_exact_and_not_normalised(spark):
     st = stations(spark)
     h = history(spark, [(100 + i, D, "晴", 10, 20) for i in range(14)])
     r = rollup.weighted_temperature(h, st).first()
-    assert (r.t_min, r.t_max) == (Decimal("10.10"), Decimal("20.20"))
+    assert (r.t_min, r.t_max) == (Decimal("10.20"), Decimal("20.40"))
     h = history(spark, [(100 + i, D, "晴", i, i + 10) for i in range(14)])
     r = rollup.weighted_temperature(h, st).first()
-    assert (r.t_min, r.t_max) == (Decimal("5.05"), Decimal("15.15"))
+    assert (r.t_min, r.t_max) == (Decimal("6.25"), Decimal("16.45"))
 
 
 def test_missing_station_voids_day_and_missing_lead_drops_it(spark):
