@@ -1,6 +1,6 @@
 """Token ids of a corpus in compressed files that can be decoded in parallel.
 
-A store is a folder with two tables: ``shares``, the frequency table of all ids, and ``segments``, whose rows hold about a million ids of
+A store is a folder with two tables: ``shares``, the frequency table of all ids, and ``segments``, whose rows hold some million ids of
 whole documents each.  Documents ascend within a part and from part to part.  The files are Parquet, so that Spark writes and
 commits them on any file system and a lost executor costs only its own tasks; the ids in them are coded as ``coding`` describes.
 """
@@ -21,7 +21,7 @@ from gridcast.llm.coding import Coded, Table, decode, encode
 from gridcast.llm.common import read, stored
 from gridcast.llm.word_tokens import WordEncoder, tokenizer_file
 
-SEGMENT = 1 << 20  # ids after which a segment ends
+SEGMENT = 1 << 22  # ids after which a segment ends
 SEGMENTS = ("part int, segment int, doc_ids array<long>, lengths array<long>, n long, steps long, words array<long>, checks array<long>, "
             "states binary, data binary")
 

@@ -8,6 +8,10 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from gridcast.llm.spelling import Speller
 
 # How the vocabulary's texts are cut into pieces before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,33 +44,24 @@ class Encoder:
         self.lengths = np.zeros(max(table.values()) + 1, np.int64)
         for piece, rank in table.items():
             self.lengths[rank] = len(piece)
-        self.known, self.remember, self.gap = {}, remember, re.compile("|".join([r" (?:\s|$)", *map(re.escape, added)]))
+        self.gap = re.compile("|".join([r" (?:\s|$)", *map(re.escape, added)]))
+        self.speller = Speller(self.learn, remember)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [None if self.gap.search(t) else t.split(" ") for t in texts]
-        if len(self.known) > self.remember:
-            self.known = {}
-        self.learn(set().union(*(c[1:] for c in cut if c)) - self.known.keys())
-        known, out = self.known, []
-        for text, words in zip(texts, cut, strict=True):
-            if words is None:
-                out.append(self.whole(text))
-            else:
-                out.append(self.whole(words[0]) + b"".join([known[w] for w in words[1:]]))
-        return out
+        cut = [(t, "", "") if self.gap.search(t) else t.partition(" ") for t in texts]
+        return self.speller.spell([self.whole(first) for first, _, _ in cut], pc.split_pattern(pa.array([rest for _, _, rest in cut], pa.string()), " "))
 
     def whole(self, text: str) -> bytes:
         return np.array(self.bpe.encode(text, allowed_special="all"), "<u2").tobytes()
 
-    def learn(self, words: set[str]) -> None:
-        """Encodes the words in one text and cuts its ids where the words end."""
-        words = sorted(words)
+    def learn(self, words: list[str]) -> list[bytes]:
+        """Encodes the words, each behind a blank, in one text and cuts its ids where the words end."""
+        out = []
         for i in range(0, len(words), 20_000):
             part = words[i:i + 20_000]
             ids = np.array(self.bpe.encode_ordinary(" " + " ".join(part)), "<u2")
             ends = np.cumsum([len(w.encode()) + 1 for w in part])
-            cuts = np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1
-            data, a = ids.tobytes(), 0
-            for word, b in zip(part, (2 * cuts).tolist(), strict=True):
-                self.known[word] = data[a:b]
-                a = b
+            cuts = (2 * np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 2).tolist()
+            data = ids.tobytes()
+            out += [data[a:b] for a, b in zip([0, *cuts], cuts, strict=False)]
+        return out
