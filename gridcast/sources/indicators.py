@@ -1,13 +1,14 @@
-"""Versioned storage of the indicator table.
-
-Each publish writes the whole merged table as a new version folder next to the
-previous ones and never over the version being read, so readers always see a
-complete table and a failed publish leaves the last good version in place.
-"""
+"""Versioned storage of the indicator table, in monthly parts."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridcast.sources.tables import INDICATOR_COLUMNS, INDICATOR_SCHEMA
 
 VERSION_PREFIX = "version="
 
@@ -31,23 +32,55 @@ def versions(spark: SparkSession, root: str, whole: bool = True) -> list[int]:
     return sorted(out)
 
 
-def read_latest(spark: SparkSession, root: str) -> DataFrame:
-    """The newest committed version of the table."""
-    v = versions(spark, root)
-    if not v:
-        raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/{VERSION_PREFIX}{v[-1]}")
+def month(day: str = "data_datetime") -> F.Column:
+    """The part of the table that a row belongs to."""
+    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none"))
 
 
-def write_version(spark: SparkSession, table: DataFrame, root: str, version: int | None = None) -> int:
-    """Write ``table`` as the next version (or the given one) in one job; returns its number.
+class MonthlyTable:
+    """The indicator table below ``path``, in one folder per month.
 
-    Writing a given version again replaces only that version's own folder, which is
-    what a restarted publish of the same batch needs.
+    A version is a list of months and their folders.  Publishing writes the months it changes to new folders and then a new list, so
+    the files of all other months stay as they are, readers always see a whole table, and a stopped publish leaves the last version
+    in place.  ``batch`` names a publish of a stream, so that one that runs again after a failure is known to be done.
     """
-    if version is None:
-        v = versions(spark, root)
-        version = (v[-1] + 1) if v else 1
-    table.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{VERSION_PREFIX}{version}")
-    return version
 
+    LIST = "month string, folder string, batch string"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def exists(self) -> bool:
+        return bool(versions(self.spark, self.path))
+
+    def parts(self) -> dict[str, tuple[str, str]]:
+        """Folder and batch of each month in the newest version; as many as there are months."""
+        found = versions(self.spark, self.path)
+        rows = self.spark.read.schema(self.LIST).parquet(f"{self.path}/{VERSION_PREFIX}{found[-1]}").collect() if found else []
+        return {r.month: (r.folder, r.batch) for r in rows}
+
+    def read(self, months: list[str] | None = None) -> DataFrame:
+        """The newest version, or only some months of it."""
+        folders = sorted(folder for m, (folder, _) in self.parts().items() if months is None or m in months)
+        if not folders:
+            return self.spark.createDataFrame([], INDICATOR_SCHEMA)
+        return self.spark.read.schema(INDICATOR_SCHEMA).parquet(*folders)
+
+    def replace(self, rows: DataFrame, months: list[str] | None = None, batch: str | None = None) -> None:
+        """A new version in which ``rows`` are all that ``months`` hold; without ``months``, all that the table holds."""
+        kept = {} if months is None else {m: part for m, part in self.parts().items() if m not in months}
+        version = (versions(self.spark, self.path, whole=False) or [0])[-1] + 1
+        folder = f"{self.path}/parts/{version}-{uuid.uuid4().hex[:8]}"
+        # Rows of a month come to few files; a month too large for one task is split.
+        rows.select(*INDICATOR_COLUMNS, month().alias("month")).hint("rebalance", "month").write.partitionBy("month").parquet(folder)
+        fs, place = _fs(self.spark, folder)
+        names = [f.getPath().getName() for f in fs.listStatus(place)]
+        written = {n.removeprefix("month="): (f"{folder}/{n}", batch) for n in names if n.startswith("month=")}
+        parts = [(m, f, b) for m, (f, b) in (kept | written).items()] or [("none", folder, batch)]
+        self.spark.createDataFrame(parts, self.LIST).coalesce(1).write.parquet(f"{self.path}/{VERSION_PREFIX}{version}")
+
+    def merge(self, changes: DataFrame, apply: Callable[[DataFrame], DataFrame], batch: str | None = None) -> None:
+        """A new version in which the months of ``changes`` are what ``apply`` makes of their rows."""
+        months = [r.month for r in changes.select(month().alias("month")).distinct().collect()]
+        if months:
+            self.replace(apply(self.read(months)), months, batch)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridcast.operators import geometry, labels
 from gridcast.plans import indicators, pages, weather
 from gridcast.sources import pages as pg
+from gridcast.sources.indicators import MonthlyTable
 from gridcast.sources.exports import read_csv, write_csv
 from gridcast.sources.store import keep, keep_snapshots, latest
 
@@ -60,10 +61,20 @@ def test_publishing_builds_on_the_latest_version_and_repeats_without_change(spar
     first = indicators.publish_weather(spark, sf001, root=root)
     both = indicators.upsert_indicators(spark, sf001, root=root)
     assert set(r.event_id for r in first.select("event_id").collect()) <= set(r.event_id for r in both.select("event_id").collect())
-    assert same(both, latest(spark, root, "indicators").select(both.columns))
+    assert same(both, MonthlyTable(spark, f"{root}/indicators").read())
     assert same(both, indicators.upsert_indicators(spark, sf001, root=root))
 
 
+def test_a_merge_leaves_the_files_of_other_months_alone(spark, sf001, tmp_path):
+    table = MonthlyTable(spark, f"{tmp_path}/indicators")
+    indicators.publish_weather(spark, sf001, root=str(tmp_path))
+    before, rows = table.parts(), table.read()
+    merged = indicators.upsert_indicators(spark, sf001, root=str(tmp_path))  # restates December
+    after = table.parts()
+    assert {m for m in before if before[m] != after[m]} == {"2021-12"} and len(before) > 1
+    assert same(merged.filter("data_datetime >= '2022-01-01'"), rows.filter("data_datetime >= '2022-01-01'"))
+
+
 def test_an_unclosed_item_loses_only_its_own_place(spark):
     html = "<ul><li>a</li><li class='x'>b<li>c</li><li>d</li></ul>"
     assert spark.createDataFrame([(html,)], "h string").select(pg.items(F.col("h"))).first()[0] == ["a", "", "c", "d"]
