@@ -9,6 +9,7 @@ fitted state (slots and bounds) is saved with the model so scoring uses the same
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -104,10 +105,24 @@ def training_features(training: DataFrame, enc: Encoder) -> DataFrame:
                     .alias("features"), "label")
 
 
+def encoded(rows: DataFrame, enc: Encoder, split: Callable[[F.Column], F.Column], *more: str) -> DataFrame:
+    """``area_code, day``, ``more`` columns and the feature vector of any area days; words that the encoder lacks set no flag."""
+    j = rows.join(bounded_broadcast(enc.bounds), "area_code", "left")
+    j = j.withColumn("tokens", F.coalesce(split(F.col("condition")), F.array().cast("array<string>")))
+    return j.select("area_code", "day", *more, _vector(j, enc, token_flags(F.col("tokens"), enc.vocabulary())).alias("features"))
+
+
 def _unseen(tokens: F.Column, vocab: F.Column) -> F.Column:
     return F.filter(tokens, lambda t: ~F.array_contains(vocab, t))
 
 
+def known_words(training: DataFrame, enc: Encoder) -> tuple[DataFrame, DataFrame]:
+    """The training rows that an encoder fitted earlier can encode, and the others with the words it lacks."""
+    words = F.coalesce(_unseen(train_tokens(F.col("condition")), enc.vocabulary()), F.array().cast("array<string>"))
+    rows = training.withColumn("words", words)
+    return rows.where(F.size("words") == 0).drop("words"), rows.where(F.size("words") > 0).select("area_code", "day", "condition", "words")
+
+
 def condition_multi_hot(forecast: DataFrame, enc: Encoder) -> tuple[DataFrame, DataFrame]:
     """Flags of forecast conditions over the vocabulary, and the rows rejected for unseen words."""
     vocab = enc.vocabulary()

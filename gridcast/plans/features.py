@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridcast.context import work_dir
+from gridcast.context import shared_dir, work_dir
 from gridcast.functions import features as ff
 from gridcast.operators import encoder as enc_ops
 from gridcast.operators import forecasts as fc
@@ -16,7 +16,8 @@ from gridcast.operators.encoder import Encoder
 from gridcast.plans.inputs import Inputs
 from gridcast.sources import tables as tb
 from gridcast.sources.exports import read_csv, write_csv
-from gridcast.sources.store import table_root
+from gridcast.sources.indicators import versions
+from gridcast.sources.store import add_rows, all_rows, fingerprint, finish, finished, keep, table_root
 
 MEASURE = "consumption"
 
@@ -101,16 +102,66 @@ def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return enc_ops.min_max_scale(i.area_series, rollup.feature_bounds(i.area_series))
 
 
-def training_features(spark: SparkSession, data_dir: str, measure: str = MEASURE) -> DataFrame:
-    i = Inputs(spark, data_dir)
-    return enc_ops.training_features(i.training(measure), i.encoder(measure))
+def ready_encoder(i: Inputs, measure: str = MEASURE) -> Encoder:
+    """The encoder saved for these tables.  Weather history is read only to fit and save one that is absent."""
+    name = fingerprint(i.spark, i.data_dir, [tb.OBSERVATIONS, tb.STATIONS, tb.LOAD_HISTORY, tb.CONDITION_TERMS], {"encoder": measure})
+    path = f"{shared_dir(i.spark)}/gridcast/encoders/{name}"
+    if not finished(i.spark, path):
+        i.encoder(measure).save(path)
+        finish(i.spark, path)
+    return Encoder.load(i.spark, path)
+
+
+def encoded_training(i: Inputs, measure: str = MEASURE) -> DataFrame:
+    return enc_ops.training_features(i.training(measure), ready_encoder(i, measure))
 
 
-def saved_encoder(spark: SparkSession, i: Inputs, measure: str = MEASURE) -> Encoder:
-    """Fit the encoder, save it to a fresh work folder and load it back, as scoring does."""
-    path = work_dir(spark, "encoder")
-    i.encoder(measure).save(path)
-    return Encoder.load(spark, path)
+def training_features(spark: SparkSession, data_dir: str, measure: str = MEASURE, root: str | None = None) -> DataFrame:
+    """Feature vectors and labels of all labelled days, kept for reuse; their encoder is saved."""
+    return keep(encoded_training(Inputs(spark, data_dir), measure), table_root(spark, data_dir, root), f"training_features_{measure}")
+
+
+SAMPLE = T.StructType([
+    T.StructField("area_code", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("batch", T.StringType()),
+    T.StructField("features", T.ArrayType(T.DoubleType())),
+    T.StructField("label", T.DoubleType()),
+])
+
+
+def add_samples(i: Inputs, root: str, measure: str = MEASURE, before: str | None = None) -> DataFrame:
+    """Adds the labelled days that the sample store below ``root`` lacks, and returns all that it holds.
+
+    The first call fits the encoder to its days and stores it; later ones only use it, so vectors of all times have equal length and
+    meaning.  Days with a condition word that the encoder lacks are set aside with their words.
+    """
+    rows = i.training(measure)
+    if before is not None:
+        rows = rows.where(F.col("day") < F.lit(before).cast("date"))
+    samples, path = f"samples_{measure}", f"{root}/sample_encoder_{measure}"
+    first = not finished(i.spark, path)
+    if first:
+        known = i.area_series if before is None else i.area_series.where(F.col("day") < F.lit(before).cast("date"))
+        enc_ops.fit_encoder(rows, known, i.table(tb.CONDITION_TERMS)).save(path)
+        finish(i.spark, path)
+    encoder = Encoder.load(i.spark, path)
+    new = rows.join(all_rows(i.spark, root, samples, SAMPLE).select("area_code", "day"), ["area_code", "day"], "left_anti")
+    good, bad = enc_ops.known_words(new, encoder)
+    if not bad.isEmpty():
+        keep(bad, root, f"{samples}_rejects")
+    if not good.isEmpty():
+        held = versions(i.spark, f"{root}/{samples}")
+        batch = F.lit("added" if held else "first").alias("batch")
+        add_rows(enc_ops.training_features(good, encoder).select("area_code", "day", batch, "features", "label"), root, samples)
+    return all_rows(i.spark, root, samples, SAMPLE)
+
+
+def extend_samples(spark: SparkSession, data_dir: str, measure: str = MEASURE, cut: str = "2021-07-01", root: str | None = None) -> DataFrame:
+    """Stores the samples of labelled days before ``cut``, then adds those from ``cut`` on, and returns the store."""
+    i, root = Inputs(spark, data_dir), root or work_dir(spark, "samples")
+    add_samples(i, root, measure, cut)
+    return add_samples(i, root, measure)
 
 
 def latest_area_forecast(i: Inputs, as_of: str = fc.DEFAULT_AS_OF) -> DataFrame:
@@ -118,15 +169,20 @@ def latest_area_forecast(i: Inputs, as_of: str = fc.DEFAULT_AS_OF) -> DataFrame:
     return rollup.rollup_forecast(fc.latest_area_snapshot(i.snapshots, as_of), i.stations)
 
 
-def scoring_features(spark: SparkSession, data_dir: str, as_of: str = fc.DEFAULT_AS_OF) -> DataFrame:
+def scoring_features(spark: SparkSession, data_dir: str, as_of: str = fc.DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Features of each area's latest forecast by the saved encoder; days with unseen words are kept apart with the words."""
     i = Inputs(spark, data_dir)
-    good, _ = enc_ops.scoring_features(latest_area_forecast(i, as_of), saved_encoder(spark, i))
+    good, bad = enc_ops.scoring_features(latest_area_forecast(i, as_of), ready_encoder(i))
+    keep(bad, table_root(spark, data_dir, root), "scoring_rejects")
     return good
 
 
-def condition_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_multi_hot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Condition flags of all area forecasts; those with unseen words are kept apart with the words."""
     i = Inputs(spark, data_dir)
-    good, _ = enc_ops.condition_multi_hot(rollup.rollup_forecast(i.snapshots, i.stations), i.encoder())
+    shared_dir(spark)
+    good, bad = enc_ops.condition_multi_hot(rollup.rollup_forecast(i.snapshots, i.stations).checkpoint(), ready_encoder(i))
+    keep(bad, table_root(spark, data_dir, root), "condition_rejects")
     return good
 
 
@@ -135,12 +191,14 @@ def tail_holdout(spark: SparkSession, data_dir: str, measure: str = MEASURE) ->
     return splits.tail_holdout(rows).select("area_code", "day", "is_test")
 
 
-def sequence_windows(spark: SparkSession, data_dir: str, measure: str = MEASURE) -> DataFrame:
-    return splits.sequence_windows(training_features(spark, data_dir, measure))
+def sequence_windows(spark: SparkSession, data_dir: str, measure: str = MEASURE, root: str | None = None) -> DataFrame:
+    """Windows and labels over all labelled days, kept for reuse."""
+    windows = splits.sequence_windows(encoded_training(Inputs(spark, data_dir), measure))
+    return keep(windows, table_root(spark, data_dir, root), f"sequence_windows_{measure}")
 
 
 def season_windows(spark: SparkSession, data_dir: str, measure: str = MEASURE) -> DataFrame:
-    return splits.sequence_season_filter(sequence_windows(spark, data_dir, measure))
+    return splits.sequence_season_filter(splits.sequence_windows(encoded_training(Inputs(spark, data_dir), measure)))
 
 
 def sequence_season_filter(spark: SparkSession, data_dir: str, measure: str = MEASURE) -> DataFrame:

@@ -7,14 +7,12 @@ inspection jobs reuse the same fit instead of training again.
 
 from __future__ import annotations
 
-import hashlib
-import json
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, replace
 
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.context import shared_dir, work_dir
@@ -24,12 +22,13 @@ from gridcast.operators import indicators as ind
 from gridcast.operators import labels as lab
 from gridcast.operators import models as mdl
 from gridcast.operators import splits
+from gridcast.operators.boosting import fit_models, predict_models
 from gridcast.operators.encoder import Encoder
 from gridcast.plans.features import latest_area_forecast
 from gridcast.plans.indicators import merged
 from gridcast.plans.inputs import Inputs
 from gridcast.sources import tables as tb
-from gridcast.sources.store import keep, table_root
+from gridcast.sources.store import fingerprint, finish, finished, keep, table_root
 
 AREA = "180000"
 MEASURES = ("peak_load", "consumption")
@@ -37,31 +36,6 @@ FOLDS = 5
 PATIENCE = 20
 
 
-def _fs(spark: SparkSession, path: str):
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
-
-
-def _fingerprint(spark: SparkSession, data_dir: str, names: list[str], extra: dict) -> str:
-    """Hash of the input files' names, sizes and times plus the job settings."""
-    parts = [json.dumps(extra, sort_keys=True, default=str)]
-    for name in names:
-        fs, p = _fs(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
-        for st in fs.listStatus(p):
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:20]
-
-
 def season_rows(i: Inputs, measure: str = "consumption", area_code: str = AREA) -> tuple[DataFrame, Encoder]:
     """One area's encoded season days with the 50-day tail holdout flag, and the encoder."""
     enc = i.encoder(measure)
@@ -72,7 +46,7 @@ def season_rows(i: Inputs, measure: str = "consumption", area_code: str = AREA)
 
 
 def _model_path(spark: SparkSession, data_dir: str, measure: str, area_code: str, params: mdl.TreeParams) -> str:
-    key = _fingerprint(spark, data_dir, [tb.OBSERVATIONS, tb.STATIONS, tb.LOAD_HISTORY, tb.CONDITION_TERMS],
+    key = fingerprint(spark, data_dir, [tb.OBSERVATIONS, tb.STATIONS, tb.LOAD_HISTORY, tb.CONDITION_TERMS],
                        {"measure": measure, "area": area_code, "labels": "fitting rows repaired", **asdict(params)})
     return f"{shared_dir(spark)}/gridcast/models/{key}"
 
@@ -81,7 +55,7 @@ def ready_model(spark: SparkSession, data_dir: str, measure: str = "consumption"
                 retrain: bool = False, params: mdl.TreeParams = mdl.TreeParams()) -> tuple[GBTRegressionModel, Encoder]:
     """The saved model and encoder for these inputs.  Weather history is read only to fit one that is absent or to be retrained."""
     path = _model_path(spark, data_dir, measure, area_code, params)
-    if retrain or not _exists(spark, f"{path}/_DONE"):
+    if retrain or not finished(spark, path):
         model, _, _, enc = trained_model(spark, data_dir, measure, area_code, params, retrain)
         return model, enc
     return GBTRegressionModel.load(f"{path}/model"), Encoder.load(spark, f"{path}/encoder")
@@ -92,12 +66,12 @@ def trained_model(spark: SparkSession, data_dir: str, measure: str = "consumptio
     """The saved model for these inputs with its training rows; fitted and saved (with its encoder) when absent."""
     path = _model_path(spark, data_dir, measure, area_code, params)
     rows, enc = season_rows(Inputs(spark, data_dir), measure, area_code)
-    if not retrain and _exists(spark, f"{path}/_DONE"):
+    if not retrain and finished(spark, path):
         return GBTRegressionModel.load(f"{path}/model"), path, rows, Encoder.load(spark, f"{path}/encoder")
     model = mdl.fit(rows.where(~F.col("is_test")), params)
     model.write().overwrite().save(f"{path}/model")
     enc.save(f"{path}/encoder")
-    _touch(spark, f"{path}/_DONE")
+    finish(spark, path)
     return model, path, rows, enc
 
 
@@ -177,7 +151,6 @@ def feature_importance(spark: SparkSession, data_dir: str, area_code: str = AREA
     path = _model_path(spark, data_dir, "consumption", area_code, mdl.TreeParams())
     names = spark.createDataFrame(list(enumerate(enc.names())), "position int, name string")
     counts = mdl.split_counts(f"{path}/model", spark).join(F.broadcast(names), "position", "left")
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("splits").desc(), "position")
     return counts.select("position", "name", "splits", F.row_number().over(w).cast("int").alias("rank"))
 
@@ -236,29 +209,19 @@ def select_rounds_cv(spark: SparkSession, data_dir: str, area_code: str = AREA,
 GRID = (0.6, 0.7, 0.8, 0.9)
 
 
-def grid_search(spark: SparkSession, data_dir: str, area_code: str = AREA,
-                params: mdl.TreeParams = mdl.TreeParams(), parallelism: int = 8) -> DataFrame:
-    """Five-fold MAE for each (row sample, feature sample) on a 4 x 4 grid; the best is flagged."""
-    i = Inputs(spark, data_dir)
-    rows, _ = season_rows(i, "consumption", area_code)
-    folded = _folds(rows).cache()
-    tasks = [(r, c, f) for r in GRID for c in GRID for f in range(FOLDS)]
-
-    def fold_mae(t) -> tuple[float, float, int, float]:
-        r, c, f = t
-        model = mdl.fit(folded.where(F.col("fold") != f), replace(params, row_sample=r, feature_sample=c))
-        val = mdl.predict(model, folded.where(F.col("fold") == f))
-        return r, c, f, val.agg(F.avg(F.abs(F.col("prediction") - F.col("label")))).first()[0]
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(fold_mae, tasks))
-    points = {}
-    for r, c, _, v in results:
-        points.setdefault((r, c), []).append(v)
-    scored = sorted(((sum(v) / len(v), r, c) for (r, c), v in points.items()))
-    best = scored[0]
-    data = [(r, c, m, (m, r, c) == best) for m, r, c in scored]
-    return spark.createDataFrame(data, "row_sample double, feature_sample double, mae double, best boolean")
+def grid_search(spark: SparkSession, data_dir: str, area_code: str = AREA, params: mdl.TreeParams = mdl.TreeParams()) -> DataFrame:
+    """Five-fold MAE for each (row sample, feature sample) on a 4 x 4 grid; the best is flagged.  All fits are made in one pass."""
+    rows, _ = season_rows(Inputs(spark, data_dir), "consumption", area_code)
+    grid = F.array(*[F.struct(F.lit(r).alias("row_sample"), F.lit(f).alias("feature_sample")) for r in GRID for f in GRID])
+    points = _folds(rows).withColumn("point", F.explode(grid)).select("point.*", "fold", "day", "features", "label")
+    keys = ["row_sample", "feature_sample", "held"]
+    others = F.filter(F.sequence(F.lit(0), F.lit(FOLDS - 1)), lambda f: f != F.col("fold"))
+    models = fit_models(points.withColumn("held", F.explode(others)), keys, params)
+    scored = predict_models(points.withColumnRenamed("fold", "held"), models, keys)
+    folds = scored.groupBy(*keys).agg(F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mae"))
+    result = folds.groupBy("row_sample", "feature_sample").agg(F.avg("mae").alias("mae"))
+    best = F.min(F.struct("mae", "row_sample", "feature_sample")).over(Window.partitionBy())
+    return result.select("row_sample", "feature_sample", "mae", (F.struct("mae", "row_sample", "feature_sample") == best).alias("best"))
 
 
 def season_windows(i: Inputs, area_code: str = AREA) -> tuple[DataFrame, Encoder]:
@@ -280,17 +243,17 @@ def relative_weight() -> F.Column:
 
 def trained_sequence_model(spark: SparkSession, data_dir: str, area_code: str = AREA):
     i = Inputs(spark, data_dir)
-    key = _fingerprint(spark, data_dir, [tb.OBSERVATIONS, tb.STATIONS, tb.LOAD_HISTORY, tb.CONDITION_TERMS],
+    key = fingerprint(spark, data_dir, [tb.OBSERVATIONS, tb.STATIONS, tb.LOAD_HISTORY, tb.CONDITION_TERMS],
                        {"kind": "sequence", "area": area_code, **asdict(SEQUENCE_PARAMS)})
     path = f"{shared_dir(spark)}/gridcast/models/{key}"
     rows, enc = season_windows(i, area_code)
     rows = rows.withColumn("w", relative_weight())
-    if _exists(spark, f"{path}/_DONE"):
+    if finished(spark, path):
         return GBTRegressionModel.load(f"{path}/model"), path, rows, Encoder.load(spark, f"{path}/encoder")
     model = mdl.fit(rows.where(~F.col("is_test")), SEQUENCE_PARAMS, weight_col="w")
     model.write().overwrite().save(f"{path}/model")
     enc.save(f"{path}/encoder")
-    _touch(spark, f"{path}/_DONE")
+    finish(spark, path)
     return model, path, rows, enc
 
 

@@ -7,9 +7,11 @@ job leaves the last good one in place.
 from __future__ import annotations
 
 import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridcast.context import shared_dir
 from gridcast.sources.indicators import VERSION_PREFIX, _fs, versions
@@ -32,6 +34,37 @@ def next_path(spark: SparkSession, root: str, name: str) -> str:
     return f"{root}/{name}/{VERSION_PREFIX}{(started or [0])[-1] + 1}"
 
 
+def finish(spark: SparkSession, path: str) -> None:
+    """Marks a version that holds several tables as whole."""
+    fs, folder = _fs(spark, path)
+    fs.create(folder.suffix("/_SUCCESS"), True).close()
+
+
+def finished(spark: SparkSession, path: str) -> bool:
+    fs, folder = _fs(spark, path)
+    return fs.exists(folder.suffix("/_SUCCESS"))
+
+
+def fingerprint(spark: SparkSession, data_dir: str, names: list[str], settings: dict) -> str:
+    """Names what is made from these tables with these settings: other files or settings give another name."""
+    parts = [json.dumps(settings, sort_keys=True, default=str)]
+    for name in names:
+        fs, folder = _fs(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
+        parts += [f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}" for f in fs.listStatus(folder)]
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:20]
+
+
+def add_rows(df: DataFrame, root: str, name: str) -> None:
+    """Writes ``df`` beside the rows that a growing table has; what is stored stays as it is."""
+    df.write.parquet(next_path(df.sparkSession, root, name))
+
+
+def all_rows(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """All rows that were added to a growing table."""
+    paths = [f"{root}/{name}/{VERSION_PREFIX}{v}" for v in versions(spark, f"{root}/{name}")]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def latest(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The newest whole version of a table; None if there is none."""
     path = latest_path(spark, root, name)
