@@ -20,14 +20,21 @@ MALE = r"Mr|Herrn?|Monsieur|Señor|Sr|Господин"
 FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
 TITLE = r"(?:(?:Dr|Prof|Professor|Доктор)\.? )?"
 ADDRESS = rf"\b(?:{MALE}|{FEMALE})\.? {TITLE}{TITLE}"
-# One word of a name, with apostrophes and inner capitals; names have any number of them, with initials and particles between.
-WORD = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]+(?:['’]\p{Lu}[\p{L}\p{M}]+)*"
-INITIALS = r"(?:\p{Lu}(?:\.[ -]?| (?=\p{Lu})))*"
-PARTICLES = r"(?:(?:van|von|vom|zu|zum|zur|de|del|della|der|den|des|di|da|do|dos|du|la|las|le|los|el|al|bin|ibn|ten|ter) )*"
-NAME = rf"{PARTICLES}{INITIALS}{WORD}(?:[ -]{PARTICLES}{INITIALS}{WORD})*"
+# One word of a name, with apostrophes and inner capitals; names have up to twenty of them, with initials and particles between.  Longer
+# runs of capitalised words are lists.  No repeat gives back what it took, so the longest texts need no more of the stack than short ones.
+WORD = r"\p{Lu}(?:['’]\p{Lu})?+[\p{L}\p{M}]++(?:['’]\p{Lu}[\p{L}\p{M}]++)*+"
+INITIALS = r"(?:\p{Lu}(?:\.[ -]?| (?=\p{Lu}))){0,9}+"
+PARTICLES = r"(?:(?:van|von|vom|zu|zum|zur|de|del|della|der|den|des|di|da|do|dos|du|la|las|le|los|el|al|bin|ibn|ten|ter) ){0,5}+"
+NAME = rf"{PARTICLES}{INITIALS}{WORD}(?:[ -]{PARTICLES}{INITIALS}{WORD}){{0,19}}+"
+# Names that are also everyday words: they count as names only beside another part of one or behind a form of address.
+EVERYDAY = """
+April August Autumn Baker Banks Bill Black Blanc Brown Church Cook Dawn Day Dean Drew Faith Field Forest Frank Gene Grace Grant Gray Green
+Gross Grün Hill Holly Hope Hunter Ivy Jack Joy June King Klein Koch Kurz Lane Lang Long Love Major Mark Mars May Miller Noble Page Park Pat
+Price Reyes Rich Rob Rose Ruby Schwarz Short Stone Sue Summer Violet White Will Winter Wolf Wood Young
+""".split()
 # Kinds of values in the order in which they are tried at one place.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<![\w.+-])(?:\d{4}[ -]?){3}\d{1,7}(?![\w-])|(?<![\w.+-])3[47]\d{2}[ -]?\d{6}[ -]?\d{5}(?![\w-])",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
@@ -153,12 +160,20 @@ def names(text: Column) -> Column:
 
 
 def pattern(names: Column) -> Column:
-    """What to replace in a text that holds ``names``: all that ANY matches, each word of the names wherever it stands, and initials before them."""
-    words = F.array_join(F.array_distinct(F.flatten(F.transform(names, lambda n: F.array(n["word"], F.upper(n["word"]))))), "|")
-    word = F.concat(F.lit(r"(?<![\p{L}\p{M}\p{N}])(?:"), words, F.lit(r")(?![\p{L}\p{M}\p{N}])"))
-    dotted = F.concat(F.lit(r"(?<![\p{L}\p{M}\p{N}])\p{Lu}(?=\.(?:[ -]?\p{Lu}\.)*[ -]?(?:"), words, F.lit(r")(?![\p{L}\p{M}\p{N}]))"))
+    """What to replace in a text that holds ``names``: all that ANY matches, the words of the names where they can be names, and initials before them."""
+    def words(chosen: Column) -> Column:
+        return F.array_join(F.array_distinct(F.flatten(F.transform(chosen, lambda n: F.array(n["word"], F.upper(n["word"]))))), "|")
+
+    every = words(names)
+    apart = F.filter(names, lambda n: ~n["word"].isin(EVERYDAY))
+    common = words(F.filter(names, lambda n: n["word"].isin(EVERYDAY)))
+    start, end = r"(?<![\p{L}\p{M}\p{N}])", r"(?![\p{L}\p{M}\p{N}])"
+    word = F.when(F.size(apart) > 0, F.concat(F.lit(rf"{start}(?=\p{{Lu}})(?:"), words(apart), F.lit(f"){end}")))
+    beside = F.when(common != "", F.concat(F.lit(f"{start}(?:"), common, F.lit(rf"){end}(?:(?=[ -](?:"), every, F.lit(rf"){end})|(?<={start}(?:"), every,
+                                           F.lit(")[ -](?:"), common, F.lit(rf"))|(?<={ADDRESS}(?:"), common, F.lit(")))")))
+    dotted = F.concat(F.lit(rf"{start}\p{{Lu}}(?=\.(?:[ -]?\p{{Lu}}\.){{0,9}}[ -]?(?:"), every, F.lit(f"){end})"))
     plain = F.lit(rf"(?<={ADDRESS}{r'(?:\p{Lu} )?' * 4})\p{{Lu}}(?= \p{{Lu}})")
-    return F.when(F.size(names) > 0, F.concat_ws("|", F.lit(ANY), word, dotted, plain)).otherwise(F.lit(ANY))
+    return F.when(F.size(names) > 0, F.concat_ws("|", F.lit(ANY), word, beside, dotted, plain)).otherwise(F.lit(ANY))
 
 
 def with_found(docs: DataFrame) -> DataFrame:
@@ -199,7 +214,8 @@ def replace_personal(docs: DataFrame, key: str) -> DataFrame:
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     docs = with_found(docs)
-    values = docs.select("doc_id", F.explode("found").alias("v")).select("doc_id", "v.value", "v.kind", "v.gender").filter("kind != 'initial'")
+    # A plain explode would first filter by the size of what is found, and find it anew for each step of that.
+    values = docs.select("doc_id", F.explode_outer("found").alias("v")).select("doc_id", "v.value", "v.kind", "v.gender").filter("kind != 'initial'")
     values = stored(values, "found")
     again = retries(values.drop("doc_id"), key)
     # Only documents that hold a value with a second surrogate need to be told about it.
