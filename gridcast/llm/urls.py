@@ -3,7 +3,8 @@
 Paths of a host form a tree.  Segments that few of its URLs share are variable and become ``*``, which leaves a few path
 templates.  URLs under a rule label their templates.  Sibling templates whose blocked shares differ no more than chance
 explains are merged, and a template is rejected when its smoothed blocked share is high and its labels come from many of the
-segments behind its ``*``: a few labelled sections say nothing about the others.
+segments behind its ``*``: a few labelled sections say nothing about the others.  A page that opens a section, such as ``/de`` where the
+rules speak of ``/de/``, follows the pages below it.
 """
 
 from __future__ import annotations
@@ -93,6 +94,14 @@ def rejected(rows: DataFrame) -> DataFrame:
     return both.withColumn("purity", (bad + PRIOR * F.col("prior")) / (n + PRIOR)).filter(F.col("purity") >= REJECT).select("host", "template")
 
 
+def closed(rows: DataFrame) -> DataFrame:
+    """``host, template`` of the pages that open a section whose own pages are blocked."""
+    below = rows.filter("branch != '' AND NOT contains(branch, '*')").select(
+        "host", F.col("branch").alias("template"), F.regexp_replace("branch", "/[^/]*$", "").alias("branch"), "verdict")
+    labelled = below.filter("verdict IS NOT NULL").select("host", "template").distinct()
+    return rejected(below).join(labelled, ["host", "template"])
+
+
 def judge(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for each row of ``pages(page_id, url)``.
 
@@ -103,7 +112,7 @@ def judge(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     rows = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, verdict = rule_for(F.col("host"), F.col("path"), rules)
     rows = stored(templates(rows.withColumn("rule", rule).withColumn("verdict", verdict)), "templates")
-    bad = rejected(rows).join(told(rows), ["host", "template"]).select(F.col("host").alias("h"), F.col("template").alias("t"))
+    bad = rejected(rows).join(told(rows), ["host", "template"]).union(closed(rows)).distinct().select(F.col("host").alias("h"), F.col("template").alias("t"))
     found = rows.join(bounded_broadcast(stored(bad, "rejected")), (F.col("host") == F.col("h")) & (F.col("template") == F.col("t")), "left")
     own = F.when(F.col("t").isNotNull(), "block").otherwise("allow")
     return found.select("page_id", "host", "path", "rule", F.coalesce("verdict", own).alias("verdict"), "template")
