@@ -37,16 +37,12 @@ def build_session(master: str = "local[*]", app: str = "gridcast", partitions: i
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Only when the session names none (a local run or a test) is a private
-    temporary folder created and registered.
+    Only where the session names none, as on a single machine or in a test, is a private temporary folder made, once a session.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = tempfile.mkdtemp(prefix="gridcast-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    context, path = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path or tempfile.mkdtemp(prefix="gridcast-"))
+    return (path or context.getCheckpointDir().removeprefix("file:")).rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
