@@ -287,17 +287,3 @@ def forecast_consumption_sequence(spark: SparkSession, data_dir: str, as_of: str
         "area_code", "day", (F.col("prediction") * lab.LABEL_SCALE).alias("prediction")).cache()
     publish_predictions(spark, data_dir, preds, "consumption", as_of, root)
     return preds
-
-
-def score_sequences(spark: SparkSession, data_dir: str, weights_path: str, area_code: str | None = None) -> DataFrame:
-    """Season windows scored by the two-layer recurrent network whose weights are in ``weights_path`` (kWh)."""
-    from gridcast.operators import recurrent
-
-    i = Inputs(spark, data_dir)
-    enc = i.encoder("consumption")
-    tf = enc_ops.training_features(i.training("consumption"), enc)
-    win = splits.sequence_season_filter(splits.sequence_windows(tf))
-    if area_code is not None:
-        win = win.where(F.col("area_code") == area_code)
-    score = recurrent.scorer(spark, recurrent.load_weights(weights_path))
-    return win.select("area_code", "day", "label", score(F.col("steps")).alias("prediction"))
