@@ -1,4 +1,4 @@
-"""Versioned storage of the indicator table, in monthly parts."""
+"""Versioned storage of the indicator table, and of others that change by day, in monthly parts."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from gridcast.sources.tables import INDICATOR_COLUMNS, INDICATOR_SCHEMA
+from gridcast.sources.tables import INDICATOR_SCHEMA
 
 VERSION_PREFIX = "version="
 
@@ -32,13 +33,13 @@ def versions(spark: SparkSession, root: str, whole: bool = True) -> list[int]:
     return sorted(out)
 
 
-def month(day: str = "data_datetime") -> F.Column:
+def month(day: str) -> F.Column:
     """The part of the table that a row belongs to."""
     return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none"))
 
 
 class MonthlyTable:
-    """The indicator table below ``path``, in one folder per month.
+    """A table below ``path``, by default of indicators, in one folder per month of its column ``day``.
 
     A version is a list of months and their folders.  Publishing writes the months it changes to new folders and then a new list, so
     the files of all other months stay as they are, readers always see a whole table, and a stopped publish leaves the last version
@@ -47,8 +48,8 @@ class MonthlyTable:
 
     LIST = "month string, folder string, batch string"
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType = INDICATOR_SCHEMA, day: str = "data_datetime"):
+        self.spark, self.path, self.schema, self.day = spark, path.rstrip("/"), schema, day
 
     def exists(self) -> bool:
         return bool(versions(self.spark, self.path))
@@ -63,8 +64,8 @@ class MonthlyTable:
         """The newest version, or only some months of it."""
         folders = sorted(folder for m, (folder, _) in self.parts().items() if months is None or m in months)
         if not folders:
-            return self.spark.createDataFrame([], INDICATOR_SCHEMA)
-        return self.spark.read.schema(INDICATOR_SCHEMA).parquet(*folders)
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def replace(self, rows: DataFrame, months: list[str] | None = None, batch: str | None = None) -> None:
         """A new version in which ``rows`` are all that ``months`` hold; without ``months``, all that the table holds."""
@@ -72,7 +73,7 @@ class MonthlyTable:
         version = (versions(self.spark, self.path, whole=False) or [0])[-1] + 1
         folder = f"{self.path}/parts/{version}-{uuid.uuid4().hex[:8]}"
         # Rows of a month come to few files; a month too large for one task is split.
-        rows.select(*INDICATOR_COLUMNS, month().alias("month")).hint("rebalance", "month").write.partitionBy("month").parquet(folder)
+        rows.select(*self.schema.names, month(self.day).alias("month")).hint("rebalance", "month").write.partitionBy("month").parquet(folder)
         fs, place = _fs(self.spark, folder)
         names = [f.getPath().getName() for f in fs.listStatus(place)]
         written = {n.removeprefix("month="): (f"{folder}/{n}", batch) for n in names if n.startswith("month=")}
@@ -81,6 +82,6 @@ class MonthlyTable:
 
     def merge(self, changes: DataFrame, apply: Callable[[DataFrame], DataFrame], batch: str | None = None) -> None:
         """A new version in which the months of ``changes`` are what ``apply`` makes of their rows."""
-        months = [r.month for r in changes.select(month().alias("month")).distinct().collect()]
+        months = [r.month for r in changes.select(month(self.day).alias("month")).distinct().collect()]
         if months:
             self.replace(apply(self.read(months)), months, batch)
