@@ -9,9 +9,11 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from gridcast.context import bounded_broadcast
 from gridcast.llm.common import read
@@ -73,11 +75,19 @@ def with_next(docs: DataFrame, rows: int = ROWS) -> DataFrame:
     ``part`` numbers the ranges and ``extra`` marks that last row; below the smallest id comes the largest.  A row without an id
     counts as below all others.
     """
-    low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
-    low, high = (low or 0) - 1, high or 0
+    low, n = docs.agg(F.min("doc_id"), F.count(F.lit(1))).first()
+    key = F.coalesce(F.col("doc_id"), F.lit((low or 0) - 1))
     parts = -(-n // rows) or 1
-    key = F.coalesce(F.col("doc_id"), F.lit(low))
-    part = F.floor((key - low).cast("double") * parts / (high - low + 1)).cast("long")
+    # Quantiles of the ids, so that ranges hold as many documents wherever ids lie close or far apart.
+    shares = [i / parts for i in range(1, parts)]
+    cuts = docs.agg(F.percentile_approx(key, shares, max(10_000, 10 * parts))).first()[0] if shares else []
+    starts = np.unique(np.array(cuts or [], np.int64))
+
+    @pandas_udf("long")
+    def range_of(keys: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(starts, keys.to_numpy(np.int64), side="left"))
+
+    part = range_of(key)
     ids = docs.select("doc_id", "text", key.alias("key"), part.alias("part"))
     # One row per range: its largest id is also sent to the range above, and the largest of all to the lowest range.
     tops = docs.select(key.alias("key"), part.alias("part")).groupBy("part").agg(F.max("key").alias("top"))
