@@ -185,7 +185,9 @@ def _links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, words: int, pe
         tiles.filter("left != right").select("cluster", F.col("right").alias("block"), "left", "right"))
     placed = (members.join(sides, ["cluster", "block"]).groupBy("node", "doc_id", "copies", "block")
               .agg(F.collect_list(F.struct("cluster", "left", "right")).alias("tiles")))
-    groups = max(1, -(-members.count() // GROUP_NODES))
+    # A set goes to every tile of its block, so groups are counted by what they receive.
+    held = members.groupBy("cluster", "block").agg(F.count(F.lit(1)).alias("n")).join(sides, ["cluster", "block"])
+    groups = max(1, -(-(held.agg(F.sum("n")).first()[0] or 0) // GROUP_NODES))
 
     def sets_again(batches):
         for batch in batches:
