@@ -97,7 +97,7 @@ def with_next(docs: DataFrame, rows: int = ROWS) -> DataFrame:
     own = F.struct(F.col("part"), F.lit(False).alias("extra"))
     both = F.array(own, F.struct(F.col("above").alias("part"), F.lit(True).alias("extra")))
     spread = placed.select("doc_id", "text", "key", F.explode(F.when(F.col("above").isNull(), F.array(own)).otherwise(both)).alias("p"))
-    return (spread.select("doc_id", "text", "key", "p.part", "p.extra").repartition(parts, "part")
+    return (spread.select("doc_id", "text", "key", "p.part", "p.extra").repartitionById(parts, F.col("part").cast("int"))
             .sortWithinPartitions("part", "extra", F.desc("key"), "text"))
 
 
