@@ -3,7 +3,8 @@
 Training rows are the encoded feature vectors of one area's season days; the latest
 days are held out.  Models are saved together with the fitted encoder so scoring
 uses exactly the training layout.  A missing scaled temperature (a zero or unknown
-range) enters the model as the middle of the range, 0.5.
+range) enters the model as the middle of the range, 0.5.  An area without a fitting
+row has no model, written ``None``: nothing is predicted for it.
 """
 
 from __future__ import annotations
@@ -52,27 +53,29 @@ def with_vector(rows: DataFrame, col: str = "features") -> DataFrame:
     return rows.withColumn("vec", array_to_vector(filled))
 
 
-def fit(rows: DataFrame, params: TreeParams = TreeParams(), weight_col: str | None = None) -> GBTRegressionModel:
-    return params.regressor(weight_col).fit(with_vector(rows))
+def fit(rows: DataFrame, params: TreeParams = TreeParams(), weight_col: str | None = None) -> GBTRegressionModel | None:
+    return None if rows.isEmpty() else params.regressor(weight_col).fit(with_vector(rows))
 
 
-def predict(model: GBTRegressionModel, rows: DataFrame) -> DataFrame:
+def predict(model: GBTRegressionModel | None, rows: DataFrame) -> DataFrame:
+    """The rows that can be predicted, with their ``prediction``: all, or none without a model."""
+    if model is None:
+        return rows.where(F.lit(False)).withColumn("prediction", F.lit(None).cast("double"))
     return model.transform(with_vector(rows)).drop("vec")
 
 
-def holdout_errors(model: GBTRegressionModel, train: DataFrame, test: DataFrame) -> dict:
-    """Row counts, holdout MAPE and the MAPE of always predicting the mean training label."""
+def holdout_errors(model: GBTRegressionModel | None, train: DataFrame, test: DataFrame) -> dict:
+    """Row counts, holdout MAPE and the MAPE of always predicting the mean training label; errors are null without a model."""
     mean_label = train.agg(F.avg("label")).first()[0]
     scored = predict(model, test)
     def rel(p):
         return F.abs(p - F.col("label")) / F.col("label")
 
     m = scored.agg(
-        F.count("*").alias("n_test"),
         F.avg(rel(F.col("prediction"))).alias("mape"),
-        F.avg(rel(F.lit(mean_label))).alias("mape_mean"),
+        F.avg(rel(F.lit(mean_label).cast("double"))).alias("mape_mean"),
     ).first()
-    return {"n_train": train.count(), "n_test": m.n_test, "mape": m.mape, "mape_mean": m.mape_mean}
+    return {"n_train": train.count(), "n_test": test.count(), "mape": m.mape, "mape_mean": m.mape_mean}
 
 
 def split_counts(model_path: str, spark) -> DataFrame:

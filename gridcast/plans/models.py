@@ -51,26 +51,38 @@ def _model_path(spark: SparkSession, data_dir: str, measure: str, area_code: str
     return f"{shared_dir(spark)}/gridcast/models/{key}"
 
 
+def save_fitted(model: GBTRegressionModel | None, enc: Encoder, path: str) -> None:
+    """Saves the encoder and, if there were rows to fit one, the model."""
+    if model is not None:
+        model.write().overwrite().save(f"{path}/model")
+    enc.save(f"{path}/encoder")
+
+
+def load_fitted(spark: SparkSession, path: str) -> tuple[GBTRegressionModel | None, Encoder]:
+    model = GBTRegressionModel.load(f"{path}/model") if finished(spark, f"{path}/model/metadata") else None
+    return model, Encoder.load(spark, f"{path}/encoder")
+
+
 def ready_model(spark: SparkSession, data_dir: str, measure: str = "consumption", area_code: str = AREA,
-                retrain: bool = False, params: mdl.TreeParams = mdl.TreeParams()) -> tuple[GBTRegressionModel, Encoder]:
+                retrain: bool = False, params: mdl.TreeParams = mdl.TreeParams()) -> tuple[GBTRegressionModel | None, Encoder]:
     """The saved model and encoder for these inputs.  Weather history is read only to fit one that is absent or to be retrained."""
     path = _model_path(spark, data_dir, measure, area_code, params)
     if retrain or not finished(spark, path):
         model, _, _, enc = trained_model(spark, data_dir, measure, area_code, params, retrain)
         return model, enc
-    return GBTRegressionModel.load(f"{path}/model"), Encoder.load(spark, f"{path}/encoder")
+    return load_fitted(spark, path)
 
 
 def trained_model(spark: SparkSession, data_dir: str, measure: str = "consumption", area_code: str = AREA,
-                  params: mdl.TreeParams = mdl.TreeParams(), retrain: bool = False) -> tuple[GBTRegressionModel, str, DataFrame, Encoder]:
+                  params: mdl.TreeParams = mdl.TreeParams(), retrain: bool = False) -> tuple[GBTRegressionModel | None, str, DataFrame, Encoder]:
     """The saved model for these inputs with its training rows; fitted and saved (with its encoder) when absent."""
     path = _model_path(spark, data_dir, measure, area_code, params)
     rows, enc = season_rows(Inputs(spark, data_dir), measure, area_code)
     if not retrain and finished(spark, path):
-        return GBTRegressionModel.load(f"{path}/model"), path, rows, Encoder.load(spark, f"{path}/encoder")
+        model, enc = load_fitted(spark, path)
+        return model, path, rows, enc
     model = mdl.fit(rows.where(~F.col("is_test")), params)
-    model.write().overwrite().save(f"{path}/model")
-    enc.save(f"{path}/encoder")
+    save_fitted(model, enc, path)
     finish(spark, path)
     return model, path, rows, enc
 
