@@ -36,3 +36,7 @@ def short(spark, sf001, tmp_path_factory):
 def test_boosted_trees_report_no_error_figures(spark, short):
     for _ in range(2):  # fitted, then loaded
         assert [tuple(r) for r in pm.train_boosted_trees(spark, short).collect()] == [("180000", 0, 30, None, None)]
+
+
+def test_load_models_report_both_measures(spark, short):
+    assert [tuple(r) for r in pm.train_load_model(spark, short).collect()] == [("180000", m, 0, 30, None, None) for m in pm.MEASURES]
