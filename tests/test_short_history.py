@@ -40,3 +40,7 @@ def test_boosted_trees_report_no_error_figures(spark, short):
 
 def test_load_models_report_both_measures(spark, short):
     assert [tuple(r) for r in pm.train_load_model(spark, short).collect()] == [("180000", m, 0, 30, None, None) for m in pm.MEASURES]
+
+
+def test_saved_model_scores_no_day(spark, short):
+    assert pm.score_saved_model(spark, short).collect() == []
