@@ -44,3 +44,8 @@ def test_load_models_report_both_measures(spark, short):
 
 def test_saved_model_scores_no_day(spark, short):
     assert pm.score_saved_model(spark, short).collect() == []
+
+
+def test_consumption_forecast_leaves_the_indicators_as_they_are(spark, short, tmp_path):
+    assert pm.forecast_consumption(spark, short, root=str(tmp_path)).collect() == []
+    assert held_table(spark, str(tmp_path)).read().count() == tb.read_table(spark, short, tb.INDICATOR_VALUES).count()
