@@ -49,3 +49,8 @@ def test_saved_model_scores_no_day(spark, short):
 def test_consumption_forecast_leaves_the_indicators_as_they_are(spark, short, tmp_path):
     assert pm.forecast_consumption(spark, short, root=str(tmp_path)).collect() == []
     assert held_table(spark, str(tmp_path)).read().count() == tb.read_table(spark, short, tb.INDICATOR_VALUES).count()
+
+
+def test_peak_load_forecast_leaves_the_indicators_as_they_are(spark, short, tmp_path):
+    assert pm.forecast_peak_load(spark, short, root=str(tmp_path)).collect() == []
+    assert held_table(spark, str(tmp_path)).read().count() == tb.read_table(spark, short, tb.INDICATOR_VALUES).count()
