@@ -159,10 +159,11 @@ def forecast_consumption(spark: SparkSession, data_dir: str, as_of: str = fc.DEF
 
 def feature_importance(spark: SparkSession, data_dir: str, area_code: str = AREA) -> DataFrame:
     """Feature positions ranked by the number of inner nodes splitting on them."""
-    _, enc = ready_model(spark, data_dir, "consumption", area_code)
+    model, enc = ready_model(spark, data_dir, "consumption", area_code)
     path = _model_path(spark, data_dir, "consumption", area_code, mdl.TreeParams())
     names = spark.createDataFrame(list(enumerate(enc.names())), "position int, name string")
-    counts = mdl.split_counts(f"{path}/model", spark).join(F.broadcast(names), "position", "left")
+    splits_of = mdl.split_counts(f"{path}/model", spark) if model else spark.createDataFrame([], "position int, splits bigint")
+    counts = splits_of.join(F.broadcast(names), "position", "left")
     w = Window.orderBy(F.col("splits").desc(), "position")
     return counts.select("position", "name", "splits", F.row_number().over(w).cast("int").alias("rank"))
 

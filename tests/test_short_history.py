@@ -54,3 +54,7 @@ def test_consumption_forecast_leaves_the_indicators_as_they_are(spark, short, tm
 def test_peak_load_forecast_leaves_the_indicators_as_they_are(spark, short, tmp_path):
     assert pm.forecast_peak_load(spark, short, root=str(tmp_path)).collect() == []
     assert held_table(spark, str(tmp_path)).read().count() == tb.read_table(spark, short, tb.INDICATOR_VALUES).count()
+
+
+def test_no_feature_is_important(spark, short):
+    assert pm.feature_importance(spark, short).collect() == []
