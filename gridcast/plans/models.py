@@ -169,8 +169,10 @@ def feature_importance(spark: SparkSession, data_dir: str, area_code: str = AREA
 
 
 def learning_curve(spark: SparkSession, data_dir: str, area_code: str = AREA) -> DataFrame:
-    """Training and holdout RMSE of the model truncated to each round."""
+    """Training and holdout RMSE of the model truncated to each round; no rounds without a model."""
     model, _, rows, _ = trained_model(spark, data_dir, "consumption", area_code)
+    if model is None:
+        return spark.createDataFrame([], "round int, train_rmse double, test_rmse double")
     tr = model.evaluateEachIteration(mdl.with_vector(rows.where(~F.col("is_test"))), "squared")
     te = model.evaluateEachIteration(mdl.with_vector(rows.where("is_test")), "squared")
     data = [(k + 1, math.sqrt(a), math.sqrt(b)) for k, (a, b) in enumerate(zip(tr, te))]

@@ -58,3 +58,7 @@ def test_peak_load_forecast_leaves_the_indicators_as_they_are(spark, short, tmp_
 
 def test_no_feature_is_important(spark, short):
     assert pm.feature_importance(spark, short).collect() == []
+
+
+def test_learning_curve_has_no_round(spark, short):
+    assert pm.learning_curve(spark, short).collect() == []
