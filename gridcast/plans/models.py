@@ -200,23 +200,25 @@ def choose_rounds(mae_by_round: list[float], patience: int = PATIENCE) -> tuple[
 
 def select_rounds_cv(spark: SparkSession, data_dir: str, area_code: str = AREA,
                      params: mdl.TreeParams = mdl.TreeParams(), parallelism: int = FOLDS) -> DataFrame:
-    """Five-fold cross-validated MAE per round count, early stopped with patience, then a refit."""
+    """Five-fold cross-validated MAE per round count, early stopped with patience, then a refit.
+
+    A fold counts if it has rows both to fit and to validate; without one there is no round to choose.
+    """
     i = Inputs(spark, data_dir)
     rows, enc = season_rows(i, "consumption", area_code)
     folded = _folds(rows).cache()
 
     def fold_curve(f: int) -> list[float]:
-        model = mdl.fit(folded.where(F.col("fold") != f), params)
-        return model.evaluateEachIteration(mdl.with_vector(folded.where(F.col("fold") == f)), "absolute")
+        held = folded.where(F.col("fold") == f)
+        model = None if held.isEmpty() else mdl.fit(folded.where(F.col("fold") != f), params)
+        return model.evaluateEachIteration(mdl.with_vector(held), "absolute") if model else []
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        curves = list(pool.map(fold_curve, range(FOLDS)))
-    mae = [sum(c[k] for c in curves) / FOLDS for k in range(params.rounds)]
-    chosen, last = choose_rounds(mae)
-    refit = mdl.fit(folded, replace(params, rounds=chosen))
-    path = work_dir(spark, "select_rounds_cv")
-    refit.write().overwrite().save(f"{path}/model")
-    enc.save(f"{path}/encoder")
+        curves = [c for c in pool.map(fold_curve, range(FOLDS)) if c]
+    mae = [sum(c) / len(curves) for c in zip(*curves, strict=True)]
+    chosen, last = choose_rounds(mae) if mae else (0, 0)
+    refit = mdl.fit(folded, replace(params, rounds=chosen)) if mae else None
+    save_fitted(refit, enc, work_dir(spark, "select_rounds_cv"))
     data = [(k, mae[k - 1], k == chosen) for k in range(1, last + 1)]
     return spark.createDataFrame(data, "rounds int, mae double, chosen boolean")
 

@@ -62,3 +62,7 @@ def test_no_feature_is_important(spark, short):
 
 def test_learning_curve_has_no_round(spark, short):
     assert pm.learning_curve(spark, short).collect() == []
+
+
+def test_no_number_of_rounds_is_chosen(spark, short):
+    assert pm.select_rounds_cv(spark, short).collect() == []
