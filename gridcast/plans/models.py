@@ -258,7 +258,8 @@ def relative_weight() -> F.Column:
     return F.coalesce(F.try_divide(F.lit(1.0), F.col("label")), F.lit(0.0))
 
 
-def trained_sequence_model(spark: SparkSession, data_dir: str, area_code: str = AREA):
+def trained_sequence_model(spark: SparkSession, data_dir: str,
+                           area_code: str = AREA) -> tuple[GBTRegressionModel | None, str, DataFrame, Encoder]:
     i = Inputs(spark, data_dir)
     key = fingerprint(spark, data_dir, [tb.OBSERVATIONS, tb.STATIONS, tb.LOAD_HISTORY, tb.CONDITION_TERMS],
                        {"kind": "sequence", "area": area_code, **asdict(SEQUENCE_PARAMS)})
@@ -266,10 +267,10 @@ def trained_sequence_model(spark: SparkSession, data_dir: str, area_code: str =
     rows, enc = season_windows(i, area_code)
     rows = rows.withColumn("w", relative_weight())
     if finished(spark, path):
-        return GBTRegressionModel.load(f"{path}/model"), path, rows, Encoder.load(spark, f"{path}/encoder")
+        model, enc = load_fitted(spark, path)
+        return model, path, rows, enc
     model = mdl.fit(rows.where(~F.col("is_test")), SEQUENCE_PARAMS, weight_col="w")
-    model.write().overwrite().save(f"{path}/model")
-    enc.save(f"{path}/encoder")
+    save_fitted(model, enc, path)
     finish(spark, path)
     return model, path, rows, enc
 

@@ -66,3 +66,7 @@ def test_learning_curve_has_no_round(spark, short):
 
 def test_no_number_of_rounds_is_chosen(spark, short):
     assert pm.select_rounds_cv(spark, short).collect() == []
+
+
+def test_sequence_model_without_fitting_windows(spark, short):
+    assert [tuple(r) for r in pm.train_sequence_model(spark, short, "none").collect()] == [("none", 0, 0, None, None)]
