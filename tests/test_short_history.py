@@ -70,3 +70,7 @@ def test_no_number_of_rounds_is_chosen(spark, short):
 
 def test_sequence_model_without_fitting_windows(spark, short):
     assert [tuple(r) for r in pm.train_sequence_model(spark, short, "none").collect()] == [("none", 0, 0, None, None)]
+
+
+def test_sequence_forecast_without_fitting_windows(spark, short, tmp_path):
+    assert pm.forecast_consumption_sequence(spark, short, area_code="none", root=str(tmp_path)).collect() == []
