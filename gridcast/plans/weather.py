@@ -65,7 +65,7 @@ def rollup_history(spark: SparkSession, data_dir: str, root: str | None = None)
 
 def rollup_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return rollup.rollup_forecast(i.snapshots, i.stations)
+    return rollup.rollup_forecast(i.forecast_rows(), i.stations)
 
 
 def align_stations(spark: SparkSession, data_dir: str) -> DataFrame:
