@@ -83,11 +83,11 @@ def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_forecast(spark: SparkSession, data_dir: str, as_of: str = fc.DEFAULT_AS_OF) -> DataFrame:
-    return fc.latest_forecast(Inputs(spark, data_dir).snapshots, as_of)
+    return fc.latest_forecast(Inputs(spark, data_dir).station_snapshots, as_of)
 
 
 def future_only(spark: SparkSession, data_dir: str, as_of: str = fc.DEFAULT_AS_OF) -> DataFrame:
-    return fc.future_only(fc.latest_forecast(Inputs(spark, data_dir).snapshots, as_of), as_of)
+    return fc.future_only(fc.latest_forecast(Inputs(spark, data_dir).station_snapshots, as_of), as_of)
 
 
 def history_plus_forecast(spark: SparkSession, data_dir: str, as_of: str = fc.DEFAULT_AS_OF) -> DataFrame:

@@ -27,3 +27,8 @@ def by_day_or_station(df):
 def test_rollup(tables):
     lines, stations, _ = tables
     assert by_day_or_station(rollup.rollup_forecast(forecast_rows(lines), stations)) == [["run_hour", "day"]]
+
+
+def test_latest_forecast(tables):
+    lines, stations, _ = tables
+    assert by_day_or_station(forecasts.latest_forecast(snapshot_forecasts(lines, stations, ("station_id",)))) == [["station_id"]]
