@@ -92,7 +92,7 @@ def future_only(spark: SparkSession, data_dir: str, as_of: str = fc.DEFAULT_AS_O
 
 def history_plus_forecast(spark: SparkSession, data_dir: str, as_of: str = fc.DEFAULT_AS_OF) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return fc.history_plus_forecast(i.history, i.snapshots, as_of)
+    return fc.history_plus_forecast(i.history, i.station_snapshots, as_of)
 
 
 def area_plus_stations(spark: SparkSession, data_dir: str, as_of: str = fc.DEFAULT_AS_OF) -> DataFrame:

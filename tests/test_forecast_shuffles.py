@@ -32,3 +32,9 @@ def test_rollup(tables):
 def test_latest_forecast(tables):
     lines, stations, _ = tables
     assert by_day_or_station(forecasts.latest_forecast(snapshot_forecasts(lines, stations, ("station_id",)))) == [["station_id"]]
+
+
+def test_history_plus_forecast(tables):
+    lines, stations, history = tables
+    found = forecasts.history_plus_forecast(history, snapshot_forecasts(lines, stations, ("station_id",)))
+    assert by_day_or_station(found) == [["station_id"]]
