@@ -106,7 +106,7 @@ def horizon_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return fc.forecast_error_by_lead(i.snapshots, i.history, i.stations)
+    return fc.forecast_error_by_lead(i.forecast_rows("station_id", "day"), i.history, i.stations)
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,3 +38,11 @@ def test_history_plus_forecast(tables):
     lines, stations, history = tables
     found = forecasts.history_plus_forecast(history, snapshot_forecasts(lines, stations, ("station_id",)))
     assert by_day_or_station(found) == [["station_id"]]
+
+
+def test_errors_by_lead_and_month(tables):
+    lines, stations, history = tables
+    rows = forecast_rows(lines, ("station_id", "day"))
+    for errors in (forecasts.forecast_error_by_lead, forecasts.forecast_skill_by_month):
+        found = by_day_or_station(errors(rows, history, stations))
+        assert ["station_id", "day"] in found and len(found) <= 2  # forecasts and history, each once
