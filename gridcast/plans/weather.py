@@ -134,4 +134,4 @@ def tokenize_condition(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_skill_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast temperature error per area, lead and target month."""
     i = Inputs(spark, data_dir)
-    return fc.forecast_skill_by_month(i.snapshots, i.history, i.stations)
+    return fc.forecast_skill_by_month(i.forecast_rows("station_id", "day"), i.history, i.stations)
