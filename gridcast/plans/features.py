@@ -181,7 +181,7 @@ def condition_multi_hot(spark: SparkSession, data_dir: str, root: str | None = N
     """Condition flags of all area forecasts; those with unseen words are kept apart with the words."""
     i = Inputs(spark, data_dir)
     shared_dir(spark)
-    good, bad = enc_ops.condition_multi_hot(rollup.rollup_forecast(i.snapshots, i.stations).checkpoint(), ready_encoder(i))
+    good, bad = enc_ops.condition_multi_hot(rollup.rollup_forecast(i.forecast_rows(), i.stations).checkpoint(), ready_encoder(i))
     keep(bad, table_root(spark, data_dir, root), "condition_rejects")
     return good
 
