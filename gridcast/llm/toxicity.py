@@ -9,14 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.context import bounded_broadcast
 from gridcast.llm.common import fresh, read, stored
 from gridcast.llm.restore import LONGEST, Restorer, code_points, costs, count_trigrams, symbols
 
 # Shortest and longest beginning of a word that is weighed, in characters.
 STEM = (4, 9)
 SLOTS = 1 << 22
-# Labelled rows used for fitting; beyond it an even sample by hash.
-FIT_ROWS = 40_000
 # Likelihood ratio (chi-squared, one degree of freedom) that about one in a million beginnings reaches by chance.
 CHANCE = 24.0
 # Most frequent words by which spelled-out ones are told apart.
@@ -86,7 +85,7 @@ class Scorer:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, x))))
 
 
-def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> tuple:
+def fit(docs: DataFrame, labels: DataFrame) -> tuple:
     """Arguments of a ``Scorer`` for ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
     Counts in how many toxic and other labelled documents each beginning of a word occurs, and keeps those that toxic
@@ -95,10 +94,8 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> tuple:
     one kind of label every text gets that kind's share.
     """
     cost = character_costs(docs)
-    rows = (labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows))
-    # At most fit_rows narrow rows, so this side always fits a broadcast.
-    texts = stored(docs.select("doc_id", "text").filter("text IS NOT NULL").join(F.broadcast(rows), "doc_id").select("text", "toxic"), "labelled")
+    rows = labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    texts = stored(docs.select("doc_id", "text").filter("text IS NOT NULL").join(bounded_broadcast(rows), "doc_id").select("text", "toxic"), "labelled")
 
     words = word_counts(texts)
 
@@ -131,8 +128,9 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> tuple:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array([scorer.evidence(t) for t in batch.column(0).to_pylist()], pa.float64()), batch.column(1)], ["x", "toxic"])
 
-    pairs = np.array([tuple(r) for r in texts.mapInArrow(measure, "x double, toxic int").collect()])  # at most fit_rows pairs
-    return cost, words, slots, weights, *logistic(pairs[:, 0], pairs[:, 1], share)
+    # Evidence is the weight of one slot, so there are no more pairs than slots and kinds, however many rows.
+    pairs = texts.mapInArrow(measure, "x double, toxic int").groupBy("x", "toxic").agg(F.count(F.lit(1)).alias("n")).orderBy("x", "toxic")
+    return cost, words, slots, weights, *logistic(*np.array([tuple(r) for r in pairs.collect()], float).T, share)
 
 
 def _surplus(seen, expected):
@@ -140,16 +138,16 @@ def _surplus(seen, expected):
     return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
 
 
-def logistic(x: np.ndarray, y: np.ndarray, share: float) -> tuple[float, float]:
-    """Slope and intercept of a lightly penalised logistic regression, by Newton's method."""
+def logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray, share: float) -> tuple[float, float]:
+    """Slope and intercept of a lightly penalised logistic regression of pairs seen ``n`` times each, by Newton's method."""
     a, b = 0.0, share
-    spread = x.std() or 1.0
+    spread = np.sqrt(np.average((x - np.average(x, weights=n))**2, weights=n)) or 1.0
     z = np.stack([x / spread, np.ones(len(x))], 1)
     w = np.array([a, b])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
-        slope = z.T @ (p - y) + np.array([0.01, 0.01]) * w
-        curve = (z * (p * (1 - p))[:, None]).T @ z + 0.01 * np.eye(2)
+        slope = z.T @ (n * (p - y)) + np.array([0.01, 0.01]) * w
+        curve = (z * (n * p * (1 - p))[:, None]).T @ z + 0.01 * np.eye(2)
         step = np.linalg.solve(curve, slope)
         w -= np.clip(step, -5, 5)
         if abs(step).max() < 1e-9:
