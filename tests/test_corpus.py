@@ -134,3 +134,12 @@ def test_typos_are_found_inside_and_at_both_ends_of_a_word(spark):
     assert set(places) == {97, 98, 99}
     inner = next(e for r in found if r.doc_id == 99 for e in r.errors if e.word == "x")
     assert inner.candidates[0][0] == "a"
+
+
+def test_texts_are_encoded_a_few_hundred_at_a_time(spark):
+    # Made-up texts, more than one batch: null, empty, with characters beyond 16 bits and skipped ones.
+    texts = [None, "", "a 1😀", "\tb　a", "zz"] * 300
+    vocab = spark.createDataFrame([("<num>", 2), ("a", 3), ("b", 4), ("😀", 5)], "token string, id int")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = [r.ids for r in cp.encode_text(docs, vocab).orderBy("doc_id").collect()]
+    assert found == [[], [], [3, 2, 5], [4, 3], [1, 1]] * 300
