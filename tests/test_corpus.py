@@ -136,6 +136,23 @@ def test_typos_are_found_inside_and_at_both_ends_of_a_word(spark):
     assert inner.candidates[0][0] == "a"
 
 
+def test_only_the_span_and_its_neighbours_are_encoded(spark, monkeypatch):
+    encoder = cp.id_encoder
+
+    def short_only(vocab, max_id, skip):
+        encode, table = encoder(vocab, max_id, skip)
+        return lambda text: cp.F.when(cp.F.length(text) <= 7, encode(text)), table
+
+    monkeypatch.setattr(cp, "id_encoder", short_only)
+    text = "abcdefghij" * 300
+    vocab = spark.createDataFrame([("<num>", 9), *((c, i) for i, c in enumerate("abcdefghij", 10))], "token string, id int")
+    spans = spark.createDataFrame([(1, text, 3000, 2500, 2504), (2, text, 3000, 0, 2), (3, text, 3000, 2996, 3000)],
+                                  "doc_id long, text string, length int, start int, end int")
+    got = {(r.doc_id, r.pos): (r.ch, r.prev, r.id, r.next) for r in cp.position_ids(spans, vocab).collect()}
+    places = [(1, p) for p in range(2500, 2504)] + [(2, 1)] + [(3, p) for p in range(2996, 2999)]
+    assert got == {(d, p): (text[p], *(10 + q % 10 for q in (p - 1, p, p + 1))) for d, p in places}
+
+
 def test_texts_are_encoded_a_few_hundred_at_a_time(spark):
     # Made-up texts, more than one batch: null, empty, with characters beyond 16 bits and skipped ones.
     texts = [None, "", "a 1😀", "\tb　a", "zz"] * 300
