@@ -160,3 +160,11 @@ def test_texts_are_encoded_a_few_hundred_at_a_time(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     found = [r.ids for r in cp.encode_text(docs, vocab).orderBy("doc_id").collect()]
     assert found == [[], [], [3, 2, 5], [4, 3], [1, 1]] * 300
+
+
+def test_characters_are_counted_before_they_are_sent(docs_df):
+    """A task sends one row for each distinct character, not one for each character of a text."""
+    plan = cp.char_counts(docs_df)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan
+    assert {r.token: r.n for r in cp.char_counts(docs_df.sparkSession.createDataFrame([("aB1 2\n\n \n字b",), (None,)], "text string"), True).collect()} \
+        == {"<eng>": 3, "<num>": 2, "字": 1, "<s>": 2, "</s>": 2}
