@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gridcast.context import bounded_broadcast, work_dir
 from gridcast.llm.coding import Coded, Table, decode, encode
 from gridcast.llm.common import read, stored
-from gridcast.llm.word_tokens import WordEncoder, tokenizer_file
+from gridcast.llm.word_tokens import tokenizer_file, word_encoder
 
 SEGMENT = 1 << 22  # ids after which a segment ends
 SEGMENTS = ("part int, segment int, doc_ids array<long>, lengths array<long>, n long, steps long, words array<long>, checks array<long>, "
@@ -32,7 +32,7 @@ def token_ids(docs: DataFrame, end: int = 1, tokenizer_dir: str | None = None) -
     stop = np.array([end], "<u2").tobytes()
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(file)
+        encoder = word_encoder(file)
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
                 part = batch.slice(i, 500)

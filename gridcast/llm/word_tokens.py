@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -80,3 +81,9 @@ class WordEncoder:
             else:  # a letter whose lower case is a letter and a sign
                 known |= zip(group, self.each(encoder, group), strict=True)
         return known
+
+
+@lru_cache(maxsize=1)
+def word_encoder(file: str) -> WordEncoder:
+    """The encoder of this process, which keeps the words it has learnt from one task to the next."""
+    return WordEncoder(file)

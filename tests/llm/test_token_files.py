@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from gridcast.llm.coding import LANES, STEPS, Table, decode, encode
 from gridcast.llm.token_files import read_checksums, read_ids, token_ids, write_ids
-from gridcast.llm.word_tokens import WORDS, WordEncoder, tokenizer_file
+from gridcast.llm.word_tokens import WORDS, WordEncoder, tokenizer_file, word_encoder
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +79,9 @@ def test_store_keeps_all_documents_in_order(spark, tmp_path, tokenizer):
 def test_empty_table_gives_an_empty_store(spark, tmp_path):
     write_ids(token_ids(spark.createDataFrame([], "doc_id long, text string")), str(tmp_path / "store"))
     assert read_checksums(spark, str(tmp_path / "store")).count() == 0
+
+
+def test_learnt_words_stay_for_the_next_task():
+    first = word_encoder(tokenizer_file())
+    first.encode(["mountain weather"])
+    assert "weather" in word_encoder(tokenizer_file()).speller.known
