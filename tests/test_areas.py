@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.operators.boosting import BINS, boost, fit_models, grow, leaf_of, predict_models
+from gridcast.operators.boosting import BINS, Bins, boost, fit_models, grow, leaf_of, predict_models
 from gridcast.operators.models import TreeParams
 from gridcast.plans import areas, features, models
 from gridcast.sources.indicators import MonthlyTable
@@ -32,6 +32,16 @@ def test_the_first_split_is_the_best_of_all():
     assert grow(x, y, np.ones(5, bool), TreeParams(depth=2, min_rows_per_leaf=41))[1].tolist() == [BINS] * 3  # no split has so many rows on both sides
 
 
+def test_only_the_flags_that_are_set_are_looked_up():
+    rng = np.random.default_rng(6)
+    flags = np.eye(40, dtype=int)[rng.integers(0, 40, 400)]
+    bins = Bins(np.column_stack([flags, rng.integers(0, 9, 400)]))
+    assert bins.cells.shape == (400, 2)
+    y = 5.0 * flags[:, 7] + rng.normal(size=400) / 100
+    feature, at, leaf = bins.grow(np.arange(400), y[:300], np.ones(41, bool), TreeParams(depth=1))
+    assert (feature[0], at[0]) == (7, 0) and leaf.tolist() == flags[:, 7].tolist()  # rows that were not learnt from have a leaf too
+
+
 def test_boosting_learns_steps_and_leaves_hold_enough_rows():
     rng = np.random.default_rng(5)
     x = rng.integers(0, 50, (600, 3)) / 50
